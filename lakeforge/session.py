@@ -18,10 +18,24 @@ JOB_SETTINGS = {
 }
 
 
+def ship_python_code() -> None:
+    """Send lakeforge's Python functions to workers by value.
+
+    Python workers may not have the package installed (a notebook, a local
+    run from a checkout); pickling its functions by value makes UDFs work
+    either way.
+    """
+    import lakeforge
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(lakeforge)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume to an existing session."""
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
+    ship_python_code()
     return spark
 
 
@@ -40,6 +54,7 @@ def local_session(app_name: str = "lakeforge", cores: int = 8, shuffle_partition
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_python_code()
     return spark
 
 
