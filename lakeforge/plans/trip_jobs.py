@@ -449,3 +449,14 @@ def run_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     trips = silver_trips_first_run(spark, source_dir, ws, run_clock())
     zones = silver_zones_first_run(spark, source_dir, ws)
     return gold_refresh(spark, ws, trips, zones)
+
+
+def run_weather_bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land each weather document whole in bronze, skipping files already loaded; invalid JSON goes to rejects."""
+    from lakeforge.sources.weather import load_weather_documents
+
+    prepare(spark)
+    ws = Workspace(spark, "weather_bronze_load")
+    files = read_table(spark, source_dir, "weather_files")
+    bronze, _ = load_weather_documents(spark, files, ws.path("bronze_weather"), ws.path("bronze_weather_rejects"), run_clock())
+    return bronze
