@@ -209,3 +209,14 @@ def run_file_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     files = read_table(spark, source_dir, "doc_files")
     return extract_file_fields(documents_to_text(files), files)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+DOC_FILE_LISTING_SQL = """
+SELECT relative_path, size_bytes, modified_at FROM (
+  SELECT relative_path, size_bytes, modified_at,
+         row_number() OVER (PARTITION BY relative_path ORDER BY modified_at DESC) AS rn
+  FROM doc_files)
+WHERE rn = 1 AND ends_with(relative_path, '.md')
+"""

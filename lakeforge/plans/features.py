@@ -188,3 +188,20 @@ def first_changed_days(new_rows: DataFrame) -> DataFrame:
     return new_rows.groupBy(*SERIES_KEYS).agg(F.min(DATE_COL).alias("first_changed"))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+CALENDAR_FEATURES_SQL = """
+WITH s AS (SELECT product_id, store_id, sale_date, max(is_promo) AS is_promo FROM daily_units GROUP BY 1, 2, 3)
+SELECT product_id, store_id, sale_date,
+       CAST(isodow(sale_date) - 1 AS INTEGER) AS day_of_week,
+       CAST(month(sale_date) AS INTEGER) AS month,
+       CAST(quarter(sale_date) AS INTEGER) AS quarter,
+       CAST(dayofyear(sale_date) AS INTEGER) AS day_of_year,
+       CAST(CASE WHEN isodow(sale_date) IN (6, 7) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       CAST(is_promo AS INTEGER) AS is_promo,
+       CAST(CASE WHEN month(sale_date) IN (10, 11, 12) THEN 1 ELSE 0 END AS INTEGER) AS is_q4,
+       CAST(CASE WHEN month(sale_date) IN (6, 7, 8) THEN 1 ELSE 0 END AS INTEGER) AS is_summer
+FROM s
+"""

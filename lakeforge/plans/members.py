@@ -127,3 +127,23 @@ def change_log(changes: DataFrame) -> DataFrame:
 def run_member_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     return change_log(read_table(spark, source_dir, "member_changes"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+MEMBER_CHANGE_LOG_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY change_seq DESC) AS BIGINT) AS position,
+       change_seq, batch_id, action, is_update, customer_id, changed_at
+FROM (SELECT DISTINCT change_seq, batch_id, action, is_update, customer_id, changed_at FROM member_changes)
+"""
+
+MEMBER_TARGET_LOAD_SQL = """
+SELECT customer_id, first_name, last_name, email, city, signup_date, is_active, updated_at FROM members
+WHERE customer_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+  AND length(first_name) <= 100 AND length(last_name) <= 100
+  AND (email IS NULL OR length(email) <= 255) AND (city IS NULL OR length(city) <= 100)
+"""
+
+SNAPSHOT_RESTORE_SQL = """
+SELECT customer_id, first_name, last_name, email, city, signup_date, is_active, updated_at FROM members
+"""

@@ -293,3 +293,12 @@ def run_text_redact(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_text_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     return text_extract(_notes(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+FEEDBACK_PROMPTS_SQL = (
+    "SELECT note_id, '"
+    + DEFAULT_TEMPLATE.replace("{0}", "").replace("'", "''")
+    + "' || note_text AS prompt FROM feedback_notes"
+)

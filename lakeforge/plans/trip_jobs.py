@@ -20,7 +20,7 @@ from lakeforge.plans import gold, reports, silver
 from lakeforge.session import prepare, table_path
 from lakeforge.sources.files import infer_parquet_schema
 from lakeforge.sources.tables import read_in_file_order, read_table
-from lakeforge.sources.trips import purge_early_pickups, to_bronze
+from lakeforge.sources.trips import BRONZE_TRIP_COLUMNS, purge_early_pickups, to_bronze
 from lakeforge.sources.weather import split_valid_documents, weather_readings
 from lakeforge.storage import Workspace, run_clock
 
@@ -460,3 +460,221 @@ def run_weather_bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     files = read_table(spark, source_dir, "weather_files")
     bronze, _ = load_weather_documents(spark, files, ws.path("bronze_weather"), ws.path("bronze_weather_rejects"), run_clock())
     return bronze
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement states, over the input tables, what the job of the same
+# name returns; the tests compare the two.
+
+_BRONZE_COLUMNS_SQL = ", ".join(c for c, _ in BRONZE_TRIP_COLUMNS)
+_VALID_TRIP_SQL = (
+    "coalesce(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL "
+    "AND tpep_dropoff_datetime > tpep_pickup_datetime AND trip_distance >= 0 AND fare_amount >= 0 "
+    "AND total_amount >= 0, false)"
+)
+_PURGED_SQL = (
+    "SELECT * FROM trip_records WHERE tpep_pickup_datetime IS NULL "
+    "OR tpep_pickup_datetime >= TIMESTAMP '2025-01-01 00:00:00'"
+)
+_SILVER_SQL = f"SELECT * FROM ({_PURGED_SQL}) WHERE {_VALID_TRIP_SQL}"
+
+TRIP_MONTHLY_PROFILE_SQL = """
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+       CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month,
+       COUNT(*) AS trip_count
+FROM trip_records GROUP BY 1, 2
+"""
+
+BRONZE_TRIP_PURGE_SQL = f"SELECT {_BRONZE_COLUMNS_SQL}, source_file AS adm_filename FROM ({_PURGED_SQL})"
+
+TRIP_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, COUNT(*) AS row_count FROM trip_records"
+    for c in [c for c, _ in BRONZE_TRIP_COLUMNS] + ["source_file"]
+)
+
+ORPHAN_ZONE_IDS_SQL = """
+WITH roles AS (
+  SELECT 'pickup' AS role, PULocationID AS zone_id FROM trip_records
+  UNION ALL SELECT 'dropoff' AS role, DOLocationID AS zone_id FROM trip_records)
+SELECT role, zone_id, COUNT(*) AS trip_count FROM roles
+WHERE zone_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM zone_lookup z WHERE z.LocationID = roles.zone_id)
+GROUP BY 1, 2
+"""
+
+ZONE_KEY_CHECK_SQL = """
+SELECT LocationID, COUNT(*) AS occurrences,
+       COUNT(DISTINCT {'b': Borough, 'z': Zone, 's': service_zone}) AS distinct_versions
+FROM zone_lookup WHERE LocationID IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1
+"""
+
+TRIP_ORPHAN_COUNT_SQL = f"""
+SELECT COUNT(*) AS orphan_trips FROM ({_PURGED_SQL}) t
+WHERE NOT EXISTS (SELECT 1 FROM zone_lookup z WHERE z.LocationID = t.PULocationID)
+   OR NOT EXISTS (SELECT 1 FROM zone_lookup z WHERE z.LocationID = t.DOLocationID)
+"""
+
+_WEATHER_READINGS_SQL = """
+SELECT file_name AS adm_filename, i AS period_index,
+       TRY_CAST(substr(json_extract_string(p, '$.temp.minDateTimeISO'), 1, 10) AS DATE) AS reading_date,
+       TRY_CAST(json_extract_string(p, '$.temp.avgF') AS DOUBLE) AS temp_avg_f,
+       TRY_CAST(json_extract_string(p, '$.temp.minF') AS DOUBLE) AS temp_min_f,
+       TRY_CAST(json_extract_string(p, '$.temp.maxF') AS DOUBLE) AS temp_max_f
+FROM (SELECT file_name,
+             unnest(json_extract(body, '$.response[0].periods[*]')) AS p,
+             generate_subscripts(json_extract(body, '$.response[0].periods[*]'), 1) AS i
+      FROM weather_files WHERE json_valid(body))
+"""
+
+WEATHER_PERIODS_SQL = f"""
+SELECT adm_filename, reading_date AS min_datetime, temp_avg_f, temp_min_f, temp_max_f FROM ({_WEATHER_READINGS_SQL})
+"""
+
+_SILVER_WEATHER_SQL = f"""
+SELECT reading_date AS date_measure,
+       round((temp_avg_f - 32) * 5 / 9, 2) AS temp_avg_c,
+       round((temp_min_f - 32) * 5 / 9, 2) AS temp_min_c,
+       round((temp_max_f - 32) * 5 / 9, 2) AS temp_max_c
+FROM ({_WEATHER_READINGS_SQL}) WHERE reading_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY reading_date ORDER BY adm_filename DESC, period_index DESC) = 1
+"""
+
+RECONCILE_TRIPS_SQL = f"""
+SELECT 'TRIP_DATA' AS table_name, COUNT(*) AS bronze_total,
+       COUNT(*) FILTER (WHERE {_VALID_TRIP_SQL}) AS bronze_filtered,
+       COUNT(*) FILTER (WHERE {_VALID_TRIP_SQL}) AS silver_count,
+       COUNT(*) - COUNT(*) FILTER (WHERE {_VALID_TRIP_SQL}) AS bronze_rejected,
+       'PASS' AS test_result
+FROM ({_PURGED_SQL})
+"""
+
+RECONCILE_ZONES_SQL = """
+SELECT 'TAXI_ZONE_LOOKUP' AS table_name, COUNT(*) AS bronze_count, COUNT(DISTINCT LocationID) AS silver_count,
+       CASE WHEN COUNT(*) = COUNT(DISTINCT LocationID) THEN 'PASS' ELSE 'FAIL – count mismatch' END AS test_result
+FROM zone_lookup
+"""
+
+RECONCILE_WEATHER_SQL = f"""
+WITH r AS ({_WEATHER_READINGS_SQL})
+SELECT 'WEATHER_DATA' AS table_name, COUNT(*) AS bronze_flattened_count,
+       COUNT(DISTINCT reading_date) AS silver_count,
+       CASE WHEN COUNT(DISTINCT reading_date) = COUNT(*) THEN 'PASS'
+            WHEN COUNT(DISTINCT reading_date) < COUNT(*) THEN 'PASS – fewer due to date-level dedup'
+            ELSE 'FAIL – SILVER has extra rows' END AS test_result
+FROM r
+"""
+
+DUPLICATE_TRIP_KEYS_SQL = f"""
+SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime, VendorID AS vendor_id,
+       PULocationID AS pu_location_id, DOLocationID AS do_location_id, COUNT(*) AS occurrences
+FROM ({_SILVER_SQL})
+WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL AND VendorID IS NOT NULL
+  AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5 HAVING COUNT(*) > 1
+"""
+
+DAILY_TRIPS_WEATHER_SQL = f"""
+WITH d AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS trip_count,
+         CAST(SUM(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) AS revenue
+  FROM ({_SILVER_SQL}) GROUP BY 1),
+w AS ({_SILVER_WEATHER_SQL})
+SELECT d.pickup_date, d.trip_count, d.revenue, w.temp_avg_c, w.temp_min_c, w.temp_max_c
+FROM d LEFT JOIN w ON w.date_measure = d.pickup_date
+"""
+
+
+def _code_dimension_sql(code: str, sk: str, idc: str, text: str, labels: dict, fallback: str) -> str:
+    cases = " ".join(f"WHEN {k} THEN '{v}'" for k, v in labels.items())
+    return f"""
+SELECT -1 AS {sk}, -1 AS {idc}, 'Unknown' AS {text}
+UNION ALL
+SELECT CAST({code} AS INTEGER), CAST({code} AS INTEGER), CASE CAST({code} AS INTEGER) {cases} ELSE '{fallback}' END
+FROM (SELECT DISTINCT {code} FROM ({_SILVER_SQL}) WHERE {code} IS NOT NULL)
+"""
+
+
+DIM_VENDOR_SQL = _code_dimension_sql("VendorID", "vendor_sk", "vendor_id", "vendor_name", gold.VENDOR_NAMES, "Unknown")
+DIM_RATE_CODE_SQL = _code_dimension_sql(
+    "RatecodeID", "rate_code_sk", "rate_code_id", "rate_code_desc", gold.RATE_CODE_DESCRIPTIONS, "Other"
+)
+DIM_PAYMENT_TYPE_SQL = _code_dimension_sql(
+    "payment_type", "payment_type_sk", "payment_type_id", "payment_desc", gold.PAYMENT_DESCRIPTIONS, "Other"
+)
+
+
+def _date_key_sql(ts: str) -> str:
+    return (
+        f"CAST(CASE WHEN {ts} >= TIMESTAMP '2025-01-01 00:00:00' AND {ts} < TIMESTAMP '2026-01-01 00:00:00' "
+        f"THEN year({ts}) * 10000 + month({ts}) * 100 + day({ts}) ELSE -1 END AS INTEGER)"
+    )
+
+
+def _location_key_sql(col: str) -> str:
+    return f"CAST(CASE WHEN {col} IN (SELECT LocationID FROM zone_lookup) THEN {col} ELSE -1 END AS INTEGER)"
+
+
+FACT_TRIP_SQL = f"""
+SELECT {_date_key_sql('tpep_pickup_datetime')} AS pickup_date_sk,
+       {_date_key_sql('tpep_dropoff_datetime')} AS dropoff_date_sk,
+       CAST(hour(tpep_pickup_datetime) * 100 + minute(tpep_pickup_datetime) AS INTEGER) AS pickup_time_sk,
+       CAST(hour(tpep_dropoff_datetime) * 100 + minute(tpep_dropoff_datetime) AS INTEGER) AS dropoff_time_sk,
+       {_location_key_sql('PULocationID')} AS pickup_location_sk,
+       {_location_key_sql('DOLocationID')} AS dropoff_location_sk,
+       CAST(coalesce(VendorID, -1) AS INTEGER) AS vendor_sk,
+       CAST(coalesce(RatecodeID, -1) AS INTEGER) AS rate_code_sk,
+       CAST(coalesce(payment_type, -1) AS INTEGER) AS payment_type_sk,
+       CAST(passenger_count AS INTEGER) AS passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, congestion_surcharge, Airport_fee AS airport_fee, cbd_congestion_fee,
+       total_amount, store_and_fwd_flag,
+       CAST(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS DOUBLE) AS trip_duration_minutes
+FROM ({_SILVER_SQL})
+"""
+
+_EXACT_MEAN = "CAST(SUM(CAST({0} AS DECIMAL(38, 6))) AS DOUBLE) / COUNT({0})"
+_EXACT_SUM = "CAST(SUM(CAST({0} AS DECIMAL(38, 6))) AS DOUBLE)"
+_PERIOD_SQL = (
+    "CASE WHEN h BETWEEN 6 AND 11 THEN 'Morning' WHEN h BETWEEN 12 AND 16 THEN 'Afternoon' "
+    "WHEN h BETWEEN 17 AND 20 THEN 'Evening' ELSE 'Night' END"
+)
+
+TRIPS_BY_WEEKDAY_PERIOD_SQL = f"""
+WITH fact AS ({FACT_TRIP_SQL}),
+f AS (SELECT *, pickup_time_sk // 100 AS h,
+             CASE WHEN pickup_date_sk = -1 THEN 'Unknown'
+                  ELSE strftime(strptime(CAST(pickup_date_sk AS VARCHAR), '%Y%m%d'), '%a') END AS day_name
+      FROM fact)
+SELECT day_name, {_PERIOD_SQL} AS time_period, COUNT(*) AS trip_count,
+       {_EXACT_MEAN.format('trip_duration_minutes')} AS avg_duration_minutes
+FROM f GROUP BY 1, 2
+"""
+
+_PAYMENT_CASES = " ".join(f"WHEN {k} THEN '{v}'" for k, v in gold.PAYMENT_DESCRIPTIONS.items())
+
+REVENUE_BY_PAYMENT_MONTH_SQL = f"""
+WITH fact AS ({FACT_TRIP_SQL})
+SELECT CAST(CASE WHEN pickup_date_sk = -1 THEN 0 ELSE pickup_date_sk // 10000 END AS INTEGER) AS year,
+       CAST(CASE WHEN pickup_date_sk = -1 THEN 0 ELSE (pickup_date_sk // 100) % 100 END AS INTEGER) AS month,
+       CASE WHEN payment_type_sk = -1 THEN 'Unknown' ELSE CASE payment_type_sk {_PAYMENT_CASES} ELSE 'Other' END END
+         AS payment_desc,
+       COUNT(*) AS trip_count, {_EXACT_SUM.format('total_amount')} AS revenue,
+       {_EXACT_SUM.format('tip_amount')} AS tip_total
+FROM fact GROUP BY 1, 2, 3
+"""
+
+ZONE_HOURLY_DEMAND_SQL = f"""
+WITH fact AS ({FACT_TRIP_SQL})
+SELECT pickup_location_sk, CAST(pickup_time_sk // 100 AS INTEGER) AS hour, COUNT(*) AS trip_count,
+       {_EXACT_MEAN.format('trip_duration_minutes')} AS avg_duration_minutes
+FROM fact GROUP BY 1, 2
+"""
+
+GOLD_REFRESH_SQL = f"""
+WITH s AS ({_SILVER_SQL})
+SELECT 'dim_date' AS table_name, CAST(366 AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_time', CAST(1441 AS BIGINT)
+UNION ALL SELECT 'dim_location', COUNT(DISTINCT LocationID) + 1 FROM zone_lookup
+UNION ALL SELECT 'dim_vendor', COUNT(DISTINCT VendorID) + 1 FROM s
+UNION ALL SELECT 'dim_rate_code', COUNT(DISTINCT RatecodeID) + 1 FROM s
+UNION ALL SELECT 'dim_payment_type', COUNT(DISTINCT payment_type) + 1 FROM s
+UNION ALL SELECT 'fact_trip', COUNT(*) FROM s
+"""
