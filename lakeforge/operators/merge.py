@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.predicates import is_true
+from lakeforge.session import shared_root
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
@@ -99,8 +100,11 @@ def assign_sequence(
     numbering to be stable.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    # Range bounds come from a sample, so the partitioning is materialized
+    # once (a reliable checkpoint) and both the counts and the numbering read it.
+    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
     counts = sorted((r["__pid"], r["count"]) for r in ranged.groupBy("__pid").count().collect())
     offsets, running = [], start
     for pid, cnt in counts:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeforge.functions.html_text import html_to_text
 from lakeforge.functions.text import file_url, strip_whitespace
@@ -21,7 +22,7 @@ DEFAULT_STAGE_ROOT = "stage://documents"
 DEFAULT_LANGUAGE = "English"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _html_text(pages: pd.Series) -> pd.Series:
     return pages.map(html_to_text)
 
