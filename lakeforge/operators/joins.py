@@ -21,6 +21,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def checked_dimension(dim: DataFrame, key: str, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Verify in one pass that ``dim`` is unique on ``key`` and small enough to broadcast.
+
+    A repeated key would multiply fact rows, so it fails the job. The returned
+    frame is marked for broadcast when it has at most ``max_rows`` rows.
+    """
+    stats = dim.groupBy(key).count().agg(F.sum("count").alias("rows"), F.max("count").alias("most")).collect()[0]
+    if (stats["most"] or 0) > 1:
+        raise ValueError(f"{name}.{key} repeats a value; fix the dimension before joining facts to it")
+    return F.broadcast(dim) if (stats["rows"] or 0) <= max_rows else dim
+
+
 def lookup(
     facts: DataFrame,
     dim: DataFrame,
@@ -29,15 +41,17 @@ def lookup(
     value: str,
     alias: str,
     default=-1,
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_rows: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-join one value of a dimension onto facts by a (possibly computed) key.
 
     A fact whose key is NULL or absent from ``dim`` gets ``default``. The
-    dimension must be unique on ``dim_key``; callers test that first.
+    dimension must be unique on ``dim_key``; callers test that first. Pass
+    ``max_rows=None`` for a dimension already checked by :func:`checked_dimension`.
     """
     side = dim.select(F.col(dim_key).alias(f"{alias}__key"), F.col(value).alias(alias))
-    side = broadcast_if_small(side, max_rows)
+    if max_rows is not None:
+        side = broadcast_if_small(side, max_rows)
     joined = facts.join(side, fact_key == F.col(f"{alias}__key"), "left").drop(f"{alias}__key")
     if default is not None:
         joined = joined.withColumn(alias, F.coalesce(F.col(alias), F.lit(default)))

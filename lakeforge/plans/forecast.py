@@ -9,6 +9,7 @@ Tweedie generalized linear model with a log link.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.literals import ntz_literal
 from lakeforge.plans.features import DEFAULT_FORECAST_DATE, MODEL_FEATURES, SERIES_KEYS, FeatureTables, inference_features
-from lakeforge.session import prepare
-from lakeforge.storage import Workspace, run_clock, write_text_file
+from lakeforge.session import prepare, shared_root, table_path
+from lakeforge.storage import Workspace, list_children, path_exists, run_clock, write_text_file
 
 MODEL_NAME = "demand_forecast"
 FOLDS = 10
@@ -79,13 +80,50 @@ def fold_of(frame: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, root: str, name: str, version: int, params: dict) -> str:
-    """Save a fitted pipeline under ``root/name/v<version>`` with its training parameters."""
-    path = f"{root}/{name}/v{version}"
+    """Save a fitted pipeline under ``root/v<version>`` with its training parameters (written last)."""
+    path = f"{root}/v{version}"
     model.save(f"{path}/model")
     write_text_file(spark, f"{path}/params.json", json.dumps({"name": name, "version": version, **params}))
     return path
 
 
+def training_signature(spark: SparkSession, source_dir: str) -> str:
+    """A fingerprint of the sales input (file names, sizes, times) and the model settings."""
+    from lakeforge.storage import _fs
+
+    path = table_path(source_dir, "daily_units")
+    fs, jpath = _fs(spark, path)
+    parts = []
+    for st in fs.listStatus(jpath):
+        parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    parts.append(json.dumps({"features": MODEL_FEATURES, **GBT_PARAMS}, sort_keys=True))
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+class ModelRegistry:
+    """Saved models by name and version under the shared folder; a version is usable once its params are written."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root or f"{shared_root(spark)}/lakeforge/models"
+
+    def versions(self, name: str, signature: str) -> list[int]:
+        base = f"{self.root}/{name}/{signature}"
+        found = []
+        for child in list_children(self.spark, base):
+            if child.startswith("v") and child[1:].isdigit() and path_exists(self.spark, f"{base}/{child}/params.json"):
+                found.append(int(child[1:]))
+        return sorted(found)
+
+    def latest(self, name: str, signature: str) -> str | None:
+        found = self.versions(name, signature)
+        return f"{self.root}/{name}/{signature}/v{found[-1]}" if found else None
+
+    def next_root(self, name: str, signature: str) -> tuple[str, int]:
+        found = self.versions(name, signature)
+        return f"{self.root}/{name}/{signature}", (found[-1] + 1 if found else 1)
+
+
 def train_regressor(spark: SparkSession, training: DataFrame, model_root: str, version: int = 1):
     """Fit the boosted-tree model on all labelled rows, save it, and score every training row."""
     frame = model_frame(training)
@@ -155,9 +193,11 @@ def write_forecast(forecasts: DataFrame, table_path: str) -> None:
 
 
 def run_train_regressor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit on the training table and register the model as the next version for this input."""
     prepare(spark)
     ws = Workspace(spark, "train_regressor")
-    scored, _ = train_regressor(spark, FeatureTables(spark, source_dir, ws).training_set(), ws.path("models"))
+    root, version = ModelRegistry(spark).next_root(MODEL_NAME, training_signature(spark, source_dir))
+    scored, _ = train_regressor(spark, FeatureTables(spark, source_dir, ws).training_set(), root, version)
     return scored
 
 
@@ -178,11 +218,17 @@ def run_compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_batch_forecast(spark: SparkSession, source_dir: str, forecast_date: _dt.date = DEFAULT_FORECAST_DATE) -> DataFrame:
-    """Train and save the model, reload it from storage, score every pair for the date and write the forecasts."""
+    """Load the latest registered model for this input (training one if none exists yet), score every
+    pair for the date and replace that date's forecasts."""
     prepare(spark)
     ws = Workspace(spark, "batch_forecast")
     tables = FeatureTables(spark, source_dir, ws)
-    _, path = train_regressor(spark, tables.training_set(), ws.path("models"))
+    registry = ModelRegistry(spark)
+    signature = training_signature(spark, source_dir)
+    path = registry.latest(MODEL_NAME, signature)
+    if path is None:
+        root, version = registry.next_root(MODEL_NAME, signature)
+        _, path = train_regressor(spark, tables.training_set(), root, version)
     model = PipelineModel.load(f"{path}/model")
     feats = inference_features(tables.series, tables.demand, tables.calendar, forecast_date)
     target = ws.path("forecasts")

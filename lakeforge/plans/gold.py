@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from lakeforge.functions.codes import band_values, decode_codes
 from lakeforge.functions.dates import date_key, iso_weekday, minute_boundaries, time_key, time_of_day_text
 from lakeforge.functions.literals import date_literal
-from lakeforge.operators.joins import lookup
+from lakeforge.operators.joins import checked_dimension, lookup
 from lakeforge.operators.merge import assign_sequence
-from lakeforge.operators.quality import unique_failures
 
 UNKNOWN_KEY = -1
 UNKNOWN_TEXT = "Unknown"
@@ -178,35 +177,25 @@ def code_dimensions(silver_trips: DataFrame) -> dict[str, DataFrame]:
     return {name: code_dimension(silver_trips, src, sk, idc, txt, labels, fb) for name, src, sk, idc, txt, labels, fb in CODE_DIMENSIONS}
 
 
-def require_unique(dim: DataFrame, key: str, name: str) -> None:
-    """Fail before a join when a dimension repeats a key, which would multiply fact rows."""
-    failures = unique_failures(dim, key).collect()[0]["failures"]
-    if failures:
-        raise ValueError(f"{name}.{key} repeats {failures} value(s); fix the dimension before building facts")
-
-
-def fact_trip(silver_trips: DataFrame, dims: Mapping[str, DataFrame], check_keys: bool = True) -> DataFrame:
+def fact_trip(silver_trips: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """One fact row per silver trip: nine dimension keys (-1 on a miss), measures and duration.
 
-    Every dimension is bounded in size and checked before it is broadcast,
-    so the trips are never shuffled.
+    Each dimension is checked once for unique keys and a bounded size before
+    it is broadcast, so the trips are never shuffled.
     """
-    date_dim, time_dim, loc = dims["dim_date"], dims["dim_time"], dims["dim_location"]
-    if check_keys:
-        require_unique(date_dim, "date_sk", "dim_date")
-        require_unique(time_dim, "time_sk", "dim_time")
-        require_unique(loc, "location_id", "dim_location")
-        for name, _, _, idc, _, _, _ in CODE_DIMENSIONS:
-            require_unique(dims[name], idc, name)
+    date_dim = checked_dimension(dims["dim_date"], "date_sk", "dim_date")
+    time_dim = checked_dimension(dims["dim_time"], "time_sk", "dim_time")
+    loc = checked_dimension(dims["dim_location"], "location_id", "dim_location")
     f = silver_trips
-    f = lookup(f, date_dim, date_key("pickup_datetime"), "date_sk", "date_sk", "pickup_date_sk")
-    f = lookup(f, date_dim, date_key("dropoff_datetime"), "date_sk", "date_sk", "dropoff_date_sk")
-    f = lookup(f, time_dim, time_key("pickup_datetime"), "time_sk", "time_sk", "pickup_time_sk")
-    f = lookup(f, time_dim, time_key("dropoff_datetime"), "time_sk", "time_sk", "dropoff_time_sk")
-    f = lookup(f, loc, F.col("pu_location_id").cast("int"), "location_id", "location_sk", "pickup_location_sk")
-    f = lookup(f, loc, F.col("do_location_id").cast("int"), "location_id", "location_sk", "dropoff_location_sk")
+    f = lookup(f, date_dim, date_key("pickup_datetime"), "date_sk", "date_sk", "pickup_date_sk", max_rows=None)
+    f = lookup(f, date_dim, date_key("dropoff_datetime"), "date_sk", "date_sk", "dropoff_date_sk", max_rows=None)
+    f = lookup(f, time_dim, time_key("pickup_datetime"), "time_sk", "time_sk", "pickup_time_sk", max_rows=None)
+    f = lookup(f, time_dim, time_key("dropoff_datetime"), "time_sk", "time_sk", "dropoff_time_sk", max_rows=None)
+    f = lookup(f, loc, F.col("pu_location_id").cast("int"), "location_id", "location_sk", "pickup_location_sk", max_rows=None)
+    f = lookup(f, loc, F.col("do_location_id").cast("int"), "location_id", "location_sk", "dropoff_location_sk", max_rows=None)
     for name, src, sk, idc, _, _, _ in CODE_DIMENSIONS:
-        f = lookup(f, dims[name], F.col(src).cast("int"), idc, sk, sk)
+        code_dim = checked_dimension(dims[name], idc, name)
+        f = lookup(f, code_dim, F.col(src).cast("int"), idc, sk, sk, max_rows=None)
     return f.select(
         *[F.col(c).cast("int").alias(c) for c in FACT_KEY_COLUMNS],
         F.col("passenger_count").cast("int").alias("passenger_count"),
