@@ -150,31 +150,37 @@ def dim_location(silver_zones: DataFrame) -> DataFrame:
     return unknown.unionByName(zones)
 
 
+def observed_codes(silver_trips: DataFrame) -> DataFrame:
+    """Distinct non-NULL codes of every code dimension, found in a single scan: ``dimension, code``."""
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias("dimension"), F.col(src).cast("int").alias("code")) for name, src, *_ in CODE_DIMENSIONS]
+    )
+    return silver_trips.select(F.inline(pairs)).filter(F.col("code").isNotNull()).distinct()
+
+
 def code_dimension(
-    silver_trips: DataFrame,
-    code_col: str,
+    codes: DataFrame,
+    name: str,
     sk_col: str,
     id_col: str,
     text_col: str,
     labels: Mapping[int, str],
     fallback: str,
 ) -> DataFrame:
-    """Observed non-NULL codes with their labels (natural key), plus the unknown row.
-
-    ``distinct`` runs as a partial aggregation, so only the few distinct
-    codes of each task are shuffled.
-    """
-    spark = silver_trips.sparkSession
-    codes = silver_trips.select(F.col(code_col).cast("int").alias(id_col)).filter(F.col(id_col).isNotNull()).distinct()
-    observed = codes.select(F.col(id_col).alias(sk_col), id_col, decode_codes(id_col, labels, fallback).alias(text_col))
+    """Observed codes of one dimension with their labels (natural key), plus the unknown row."""
+    spark = codes.sparkSession
+    mine = codes.filter(F.col("dimension") == name).select(F.col("code").alias(id_col))
+    observed = mine.select(F.col(id_col).alias(sk_col), id_col, decode_codes(id_col, labels, fallback).alias(text_col))
     unknown = spark.createDataFrame(
         [(UNKNOWN_KEY, UNKNOWN_KEY, UNKNOWN_TEXT)], f"{sk_col} int, {id_col} int, {text_col} string"
     )
     return unknown.unionByName(observed)
 
 
-def code_dimensions(silver_trips: DataFrame) -> dict[str, DataFrame]:
-    return {name: code_dimension(silver_trips, src, sk, idc, txt, labels, fb) for name, src, sk, idc, txt, labels, fb in CODE_DIMENSIONS}
+def code_dimensions(silver_trips: DataFrame, codes: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The vendor, rate-code and payment-type dimensions; pass ``codes`` from :func:`observed_codes` to reuse one scan."""
+    codes = observed_codes(silver_trips) if codes is None else codes
+    return {name: code_dimension(codes, name, sk, idc, txt, labels, fb) for name, _, sk, idc, txt, labels, fb in CODE_DIMENSIONS}
 
 
 def fact_trip(silver_trips: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:

@@ -72,16 +72,24 @@ def silver_weather_first_run(spark: SparkSession, source_dir: str, ws: Workspace
     return table.read()
 
 
+def _observed_codes(trips: DataFrame, ws: Workspace) -> DataFrame:
+    """Write the distinct codes of all code dimensions once, from one scan of silver trips."""
+    path = ws.path("observed_codes")
+    gold.observed_codes(trips).coalesce(1).write.parquet(path)
+    return trips.sparkSession.read.parquet(path)
+
+
 def build_gold(spark: SparkSession, source_dir: str, ws: Workspace, loaded_at: _dt.datetime | None = None) -> dict[str, DataFrame]:
     """The natural-key star schema: six dimensions and the fact, each written once."""
     loaded_at = loaded_at or run_clock()
     trips = silver_trips_first_run(spark, source_dir, ws, loaded_at)
     zones = silver_zones_first_run(spark, source_dir, ws)
+    codes = _observed_codes(trips, ws)
     built = {
         "dim_date": gold.dim_date(spark),
         "dim_time": gold.dim_time(spark),
         "dim_location": gold.dim_location(zones),
-        **gold.code_dimensions(trips),
+        **gold.code_dimensions(trips, codes),
     }
     dims = {}
     for name, df in built.items():
@@ -415,7 +423,7 @@ def gold_refresh(spark: SparkSession, ws: Workspace, silver_trips: DataFrame, si
     Existing members keep their keys on every run; dim_date and dim_time are
     built once and left alone. Returns the row count of every gold table.
     """
-    incoming = {"dim_location": gold.dim_location(silver_zones), **gold.code_dimensions(silver_trips)}
+    incoming = {"dim_location": gold.dim_location(silver_zones), **gold.code_dimensions(silver_trips, _observed_codes(silver_trips, ws))}
     for name, builder in (("dim_date", gold.dim_date), ("dim_time", gold.dim_time)):
         table = ws.table(name)
         if not table.exists():
