@@ -19,11 +19,14 @@ no            DELETE      either       none
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.functions.literals import ntz_literal
+
 
 def distinct_changes(changes: DataFrame, seq: str = "change_seq") -> DataFrame:
     """Drop replayed copies: rows equal in ``seq`` are the same record."""
@@ -112,5 +115,7 @@ def change_feed(old: DataFrame, new: DataFrame, key: str, value_cols: Sequence[s
 
 
 def changes_up_to(changes: DataFrame, as_of, time_col: str = "changed_at") -> DataFrame:
-    """Change records whose time is at or before ``as_of`` (inclusive)."""
-    return changes.filter(F.col(time_col) <= F.lit(as_of))
+    """Change records whose time is at or before ``as_of`` (inclusive); a datetime is taken as wall-clock time."""
+    if isinstance(as_of, _dt.datetime):
+        as_of = ntz_literal(as_of)
+    return changes.filter(F.col(time_col) <= as_of)

@@ -33,7 +33,7 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str],
     inserted on every run; duplicates inside the source are all kept.
     Returns only the rows to append.
     """
-    tkeys = target.select(*keys).distinct()
+    tkeys = target.select(*keys)
     return source.join(tkeys, _key_match(source, tkeys, keys, null_safe), "left_anti")
 
 

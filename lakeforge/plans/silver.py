@@ -52,6 +52,14 @@ def silver_trip_inserts(silver: DataFrame, bronze: DataFrame, loaded_at: _dt.dat
     all kept.
     """
     candidates = valid_silver_rows(bronze).withColumn("adm_loaded_at", ntz_literal(loaded_at))
+    if not null_safe:
+        # A stored trip can only match a candidate picked up in the batch's time range, so only that
+        # slice of silver is read (Parquet statistics skip the rest).
+        bounds = candidates.agg(F.min("pickup_datetime").alias("lo"), F.max("pickup_datetime").alias("hi")).collect()[0]
+        if bounds["lo"] is None:
+            return candidates.limit(0)
+        pickup = F.col("pickup_datetime")
+        silver = silver.filter((pickup >= ntz_literal(bounds["lo"])) & (pickup <= ntz_literal(bounds["hi"])))
     return merge_insert_only(silver, candidates, TRIP_KEY, null_safe=null_safe)
 
 
