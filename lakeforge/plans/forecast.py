@@ -13,6 +13,7 @@ import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
@@ -133,13 +134,14 @@ def train_regressor(spark: SparkSession, training: DataFrame, model_root: str, v
     return scored, path
 
 
-def cross_validate(frame: DataFrame, model_name: str = "gbt_regressor", folds: int = FOLDS, parallelism: int = 4) -> DataFrame:
+def cross_validate(frame: DataFrame, model_name: str = "gbt_regressor", folds: int = FOLDS, parallelism: int = 8) -> DataFrame:
     """Mean absolute error per fold: fit on the other folds (imputation included), score the fold.
 
     Folds are fitted concurrently as independent Spark jobs.
     """
     spark = frame.sparkSession
-    labelled = fold_of(frame.filter(F.col("label").isNotNull()), folds)
+    # Every fold reads the labelled rows; keep them on the executors for the whole run.
+    labelled = fold_of(frame.filter(F.col("label").isNotNull()), folds).persist(StorageLevel.MEMORY_AND_DISK)
     build = ESTIMATORS[model_name][0]
 
     def one(k: int):
@@ -148,12 +150,15 @@ def cross_validate(frame: DataFrame, model_name: str = "gbt_regressor", folds: i
         row = scored.agg(F.count("*").alias("n"), F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae")).collect()[0]
         return (k, int(row["n"]), float(row["mae"]) if row["mae"] is not None else None)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one, range(folds)))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(one, range(folds)))
+    finally:
+        labelled.unpersist()
     return spark.createDataFrame(results, "fold int, n_rows bigint, mae double")
 
 
-def compare_models(frame: DataFrame, run_at: _dt.datetime, folds: int = FOLDS, parallelism: int = 4) -> DataFrame:
+def compare_models(frame: DataFrame, run_at: _dt.datetime, folds: int = FOLDS, parallelism: int = 8) -> DataFrame:
     """Both estimators on identical folds: settings as JSON, mean and population deviation of fold errors."""
     parts = []
     for name, (_, params) in ESTIMATORS.items():

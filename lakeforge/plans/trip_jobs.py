@@ -8,6 +8,7 @@ read back, so that the returned plan does not recompute the pipeline.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,10 +93,16 @@ def build_gold(spark: SparkSession, source_dir: str, ws: Workspace, loaded_at: _
         **gold.code_dimensions(trips, codes),
     }
     dims = {}
-    for name, df in built.items():
+
+    def write_dimension(item):
+        name, df = item
         table = ws.table(name)
         table.commit(df.coalesce(1))
-        dims[name] = table.read()
+        return name, table.read()
+
+    # The six dimensions are independent small writes; run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        dims.update(pool.map(write_dimension, built.items()))
     fact = ws.table("fact_trip")
     fact.commit(gold.fact_trip(trips, dims))
     dims["fact_trip"] = fact.read()
