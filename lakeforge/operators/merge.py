@@ -118,3 +118,9 @@ def assign_sequence(
         name, (F.col("__offset") + F.row_number().over(w)).cast("long")
     )
     return numbered.drop("__pid", "__offset")
+
+
+def sort_nulls_high(df: DataFrame, *cols: str, descending: bool = False) -> DataFrame:
+    """``ORDER BY c [DESC]`` where NULL counts as the highest value (last ascending, first descending)."""
+    order = [F.col(c).desc_nulls_first() if descending else F.col(c).asc_nulls_last() for c in cols]
+    return df.orderBy(*order)

@@ -72,3 +72,40 @@ def test_versioned_table_keeps_last_commit(spark):
     assert table.meta() == {"epoch": 2} and table.versions() == [1, 2]
     spark.range(10).write.parquet(ws.path("t/v00000009/data"))
     assert table.current_version() == 2
+
+
+def test_sql_fahrenheit_function(spark):
+    from lakeforge.functions.numeric import register_sql_functions
+
+    register_sql_functions(spark)
+    row = spark.sql("SELECT f_fahrenheit_to_celsius(41.5) a, f_fahrenheit_to_celsius(32) b, f_fahrenheit_to_celsius(NULL) c").collect()[0]
+    assert (row["a"], row["b"], row["c"]) == (5.28, 0.0, None)
+
+
+def test_sort_nulls_high(spark):
+    from lakeforge.operators.merge import sort_nulls_high
+
+    df = spark.createDataFrame([(2,), (None,), (1,)], "v int")
+    assert [r[0] for r in sort_nulls_high(df, "v").collect()] == [1, 2, None]
+    assert [r[0] for r in sort_nulls_high(df, "v", descending=True).collect()] == [None, 2, 1]
+
+
+def test_json_folder_reader(spark):
+    import os
+    import tempfile
+
+    from lakeforge.sources.weather import read_json_files, split_valid_documents, weather_readings
+
+    root = tempfile.mkdtemp(prefix="weather-json-")
+    os.makedirs(os.path.join(root, "weather"))
+    # Made-up weather documents: one valid, one truncated.
+    with open(os.path.join(root, "weather", "a.json"), "w") as fh:
+        fh.write('{"response": [{"periods": [{"temp": {"minDateTimeISO": "2025-01-01T23:30:00-05:00", "avgF": 41.5, "minF": 32, "maxF": 50}}]}]}')
+    with open(os.path.join(root, "weather", "b.json"), "w") as fh:
+        fh.write('{"response": [')
+    files = read_json_files(spark, root)
+    assert sorted(r["file_name"] for r in files.collect()) == ["weather/a.json", "weather/b.json"]
+    valid, rejected = split_valid_documents(files)
+    assert [r["file_name"] for r in rejected.collect()] == ["weather/b.json"]
+    reading = weather_readings(valid.select(F.col("body").alias("json_data"), F.col("file_name").alias("adm_filename"))).collect()[0]
+    assert str(reading["reading_date"]) == "2025-01-01" and reading["temp_avg_f"] == 41.5
