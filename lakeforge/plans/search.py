@@ -39,7 +39,7 @@ def build_index(chunks: DataFrame) -> DataFrame:
 
 
 def index_statistics(index: DataFrame) -> DataFrame:
-    """One row: number of chunks and their mean term count."""
+    """One row: number of chunks and their mean term count (two numbers reach the driver)."""
     chunks = index.select("relative_path", "chunk_index", "chunk_terms").distinct()
     return chunks.agg(F.count("*").alias("n_chunks"), F.avg("chunk_terms").alias("avg_terms"))
 
@@ -58,12 +58,15 @@ def search_topk(queries: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFra
     distinct_q = q.select("qkey", "language", "qterms").dropDuplicates(["qkey"])
     qterms = distinct_q.select("qkey", F.col("language").alias("qlanguage"), F.explode("qterms").alias("term"))
 
-    stats = index_statistics(index)
+    stats = index_statistics(index).collect()[0]
+    n_chunks, avg_terms = stats["n_chunks"], stats["avg_terms"]
+    if not n_chunks:
+        return queries.sparkSession.createDataFrame([], "query_id bigint, rank int, relative_path string, chunk_index int, score double")
     df_t = index.groupBy("term").agg(F.count("*").alias("n_t"))
-    idf = df_t.crossJoin(stats).select(
+    idf = df_t.select(
         "term",
-        F.log(1 + (F.col("n_chunks") - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5)).alias("idf"),
-        "avg_terms",
+        F.log(1 + (F.lit(n_chunks) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5)).alias("idf"),
+        F.lit(avg_terms).cast("double").alias("avg_terms"),
     )
     wanted = broadcast_if_small(qterms.join(idf, "term"))
     matched = index.join(wanted, (index["term"] == wanted["term"]) & (index["language"] == wanted["qlanguage"]))

@@ -200,11 +200,11 @@ def topic_accuracy(model: PipelineModel, notes: DataFrame) -> DataFrame:
     """Held-out accuracy and the share of the most common held-out label."""
     evaluation = held_out(notes).filter(_present())
     predicted = classify_topics(model, evaluation).join(evaluation.select("note_id", "topic"), "note_id")
-    majority = evaluation.groupBy("topic").count().agg(F.max("count").alias("m"))
+    majority = evaluation.groupBy("topic").count().agg(F.max("count")).collect()[0][0] or 0
     return predicted.agg(
         F.avg((F.col("predicted_topic") == F.col("topic")).cast("double")).alias("accuracy"),
         F.count("*").alias("n_held_out"),
-    ).crossJoin(majority).select("accuracy", "n_held_out", F.try_divide(F.col("m"), F.col("n_held_out")).alias("majority_share"))
+    ).select("accuracy", "n_held_out", F.try_divide(F.lit(majority).cast("double"), F.col("n_held_out")).alias("majority_share"))
 
 
 def condition_topic(condition: str) -> str:

@@ -270,11 +270,21 @@ def run_reconcile_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile_trips(purged_bronze(spark, source_dir), trips)
 
 
+def side_by_side_counts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Both inputs tagged and stacked, for counting them in one aggregation instead of joining two counts."""
+    return left.unionByName(right)
+
+
 def reconcile_trips(bronze: DataFrame, silver_trips: DataFrame) -> DataFrame:
     """One row comparing bronze counts (one scan) with the silver row count. Failures are reported, not raised."""
-    counts = bronze.agg(F.count("*").alias("bronze_total"), F.count_if(valid_trip()).alias("bronze_filtered"))
-    target = silver_trips.agg(F.count("*").alias("silver_count"))
-    both = counts.crossJoin(target)
+    both = side_by_side_counts(
+        bronze.select(F.lit("bronze").alias("__side"), valid_trip().alias("__valid")),
+        silver_trips.select(F.lit("silver").alias("__side"), F.lit(None).cast("boolean").alias("__valid")),
+    ).select(
+        F.count_if(F.col("__side") == "bronze").alias("bronze_total"),
+        F.count_if((F.col("__side") == "bronze") & F.col("__valid")).alias("bronze_filtered"),
+        F.count_if(F.col("__side") == "silver").alias("silver_count"),
+    )
     verdict = (
         F.when(F.col("silver_count") == F.col("bronze_filtered"), "PASS")
         .when(F.col("silver_count") > F.col("bronze_filtered"), "FAIL – SILVER has extra rows (possible duplicates)")
@@ -294,24 +304,34 @@ def run_reconcile_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered zone rows against silver zone rows; equal counts pass."""
     prepare(spark)
     zones = silver_zones_first_run(spark, source_dir, Workspace(spark, "reconcile_zones"))
-    b = read_table(spark, source_dir, "zone_lookup").agg(F.count("*").alias("bronze_count"))
-    s = zones.agg(F.count("*").alias("silver_count"))
+    both = side_by_side_counts(
+        read_table(spark, source_dir, "zone_lookup").select(F.lit("bronze").alias("__side")),
+        zones.select(F.lit("silver").alias("__side")),
+    ).select(
+        F.count_if(F.col("__side") == "bronze").alias("bronze_count"),
+        F.count_if(F.col("__side") == "silver").alias("silver_count"),
+    )
     verdict = F.when(F.col("bronze_count") == F.col("silver_count"), "PASS").otherwise("FAIL – count mismatch")
-    return b.crossJoin(s).select(F.lit("TAXI_ZONE_LOOKUP").alias("table_name"), "bronze_count", "silver_count", verdict.alias("test_result"))
+    return both.select(F.lit("TAXI_ZONE_LOOKUP").alias("table_name"), "bronze_count", "silver_count", verdict.alias("test_result"))
 
 
 def run_reconcile_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flattened bronze readings against silver weather rows; fewer rows pass because dates are deduplicated."""
     prepare(spark)
     weather = silver_weather_first_run(spark, source_dir, Workspace(spark, "reconcile_weather"), run_clock())
-    b = weather_readings(valid_weather_bronze(spark, source_dir)).agg(F.count("*").alias("bronze_flattened_count"))
-    s = weather.agg(F.count("*").alias("silver_count"))
+    both = side_by_side_counts(
+        weather_readings(valid_weather_bronze(spark, source_dir)).select(F.lit("bronze").alias("__side")),
+        weather.select(F.lit("silver").alias("__side")),
+    ).select(
+        F.count_if(F.col("__side") == "bronze").alias("bronze_flattened_count"),
+        F.count_if(F.col("__side") == "silver").alias("silver_count"),
+    )
     verdict = (
         F.when(F.col("silver_count") == F.col("bronze_flattened_count"), "PASS")
         .when(F.col("silver_count") < F.col("bronze_flattened_count"), "PASS – fewer due to date-level dedup")
         .otherwise("FAIL – SILVER has extra rows")
     )
-    return b.crossJoin(s).select(
+    return both.select(
         F.lit("WEATHER_DATA").alias("table_name"), "bronze_flattened_count", "silver_count", verdict.alias("test_result")
     )
 
