@@ -162,3 +162,67 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     """Write a table and return it read back, which cuts the lineage."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class PartitionedTable:
+    """A table split into partitions that are replaced independently.
+
+    Each partition (identified by the value of ``key``, e.g. a month or a hash
+    bucket) has its own committed versions. A micro-batch rewrites only the
+    partitions it touches: their new rows are written in one Spark job, then
+    each touched partition gets a commit marker pointing at its new data, and
+    finally the batch itself is marked done. Readers take the latest committed
+    version of every partition, so a failure midway leaves every partition at
+    a consistent version and a replay of the batch converges to the same state.
+    """
+
+    KEY = "__part"
+
+    def __init__(self, spark: SparkSession, path: str, key):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def _part_dir(self, part: str) -> str:
+        return f"{self.path}/parts/{self.KEY}={part}"
+
+    def committed(self) -> dict[str, dict]:
+        """Latest commit record of every partition."""
+        out = {}
+        for child in list_children(self.spark, f"{self.path}/parts"):
+            if not child.startswith(f"{self.KEY}="):
+                continue
+            part = child.split("=", 1)[1]
+            versions = sorted(
+                int(v[1:]) for v in list_children(self.spark, f"{self.path}/parts/{child}") if v.startswith("v") and v[1:].isdigit()
+            )
+            if versions:
+                record = read_text_file(self.spark, f"{self.path}/parts/{child}/v{versions[-1]:08d}")
+                out[part] = json.loads(record)
+        return out
+
+    def batch_done(self, epoch: int) -> bool:
+        return path_exists(self.spark, f"{self.path}/batches/{epoch:012d}")
+
+    def partitions_of(self, df: DataFrame) -> list[str]:
+        """Distinct partition values of ``df`` (bounded by the number of partitions)."""
+        return sorted(str(r[0]) for r in df.select(self.key.alias(self.KEY)).distinct().collect())
+
+    def read(self, schema: StructType | str, parts: list[str] | None = None) -> DataFrame:
+        records = self.committed()
+        paths = [r["data"] for p, r in records.items() if r.get("data") and (parts is None or p in parts)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write(self, df: DataFrame, epoch: int, touched: list[str]) -> None:
+        """Replace the ``touched`` partitions with the rows of ``df`` (which must hold all their rows)."""
+        data_dir = f"{self.path}/data/{epoch:012d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn(self.KEY, self.key.cast("string")).write.partitionBy(self.KEY).parquet(data_dir)
+        written = {c.split("=", 1)[1] for c in list_children(self.spark, data_dir) if c.startswith(f"{self.KEY}=")}
+        for part in sorted(set(touched) | written):
+            part_dir = self._part_dir(part)
+            taken = [int(v[1:]) for v in list_children(self.spark, part_dir) if v.startswith("v") and v[1:].isdigit()]
+            record = {"epoch": epoch, "data": f"{data_dir}/{self.KEY}={part}" if part in written else None}
+            write_text_file(self.spark, f"{part_dir}/v{max(taken, default=0) + 1:08d}", json.dumps(record))
+        write_text_file(self.spark, f"{self.path}/batches/{epoch:012d}", json.dumps({"parts": sorted(set(touched) | written)}))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.plans.features import (
     SERIES_KEYS,
     daily_series,
@@ -14,7 +14,7 @@ from lakeforge.plans.features import (
     recompute_from,
     replace_feature_rows,
 )
-from lakeforge.storage import VersionedTable
+from lakeforge.storage import PartitionedTable
 
 SALES_SCHEMA = (
     "sale_date date, product_id string, product_name string, category string, store_id string, "
@@ -23,41 +23,53 @@ SALES_SCHEMA = (
 REFRESH = "1 day"
 
 
+BUCKETS = 64
+
+
+def series_bucket():
+    """Hash bucket of a product-store series; a series and its features live in one bucket."""
+    return F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(BUCKETS))
+
+
+def feature_tables(spark: SparkSession, series_path: str, features_path: str) -> tuple[PartitionedTable, PartitionedTable]:
+    return PartitionedTable(spark, series_path, series_bucket()), PartitionedTable(spark, features_path, series_bucket())
+
+
 def _schemas(spark: SparkSession):
     series = daily_series(spark.createDataFrame([], SALES_SCHEMA))
     return series.schema, demand_features(series).schema
 
 
-def refresh_features_batch(series: VersionedTable, features: VersionedTable, batch: DataFrame, epoch_id: int) -> bool:
+def refresh_features_batch(series: PartitionedTable, features: PartitionedTable, batch: DataFrame, epoch_id: int) -> bool:
     """Fold one batch of sales into the reduced series and refresh the features it touches.
 
-    Series rows merge by ``max``, so re-delivered rows change nothing. For
-    each touched product-store pair, features are recomputed from its first
+    Only the hash buckets holding touched product-store pairs are read and
+    rewritten. Series rows merge by ``max``, so re-delivered rows change
+    nothing. For each touched pair, features are recomputed from its first
     changed day with 27 rows of earlier context; all other rows stay.
     """
-    if features.meta().get("epoch", -1) >= epoch_id:
+    if features.batch_done(epoch_id):
         return False
     spark = batch.sparkSession
     series_schema, feature_schema = _schemas(spark)
     new = daily_series(batch)
     changed = first_changed_days(new)
-    if changed.limit(1).count() == 0:
+    touched = series.partitions_of(changed)
+    if not touched:
         return False
-    keys = broadcast_if_small(changed.select(*SERIES_KEYS))
-    stored = series.read(series_schema)
-    untouched = stored.join(keys, SERIES_KEYS, "left_anti")
-    affected = daily_series(stored.join(keys, SERIES_KEYS, "left_semi").unionByName(new))
-    series.commit(untouched.unionByName(affected), meta={"epoch": epoch_id})
-    fresh = recompute_from(series.read(), changed)
-    features.commit(replace_feature_rows(features.read(feature_schema), fresh, changed), meta={"epoch": epoch_id})
+    merged = daily_series(series.read(series_schema, touched).unionByName(new))
+    series.write(merged, epoch_id, touched)
+    current = series.read(series_schema, touched)
+    fresh = recompute_from(current, changed)
+    features.write(replace_feature_rows(features.read(feature_schema, touched), fresh, changed), epoch_id, touched)
     return True
 
 
 def run_feature_stream(
     spark: SparkSession,
     landing: str,
-    series: VersionedTable,
-    features: VersionedTable,
+    series: PartitionedTable,
+    features: PartitionedTable,
     checkpoint: str,
     continuous: bool = False,
     files_per_batch: int | None = None,

@@ -10,7 +10,7 @@ from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.plans.documents import chunk_markdown, doc_chunks
 from lakeforge.plans.search import INDEX_COLUMNS, build_index
 from lakeforge.sources.files import current_versions
-from lakeforge.storage import VersionedTable
+from lakeforge.storage import PartitionedTable
 
 DOC_FILE_SCHEMA = "relative_path string, modified_at timestamp_ntz, size_bytes bigint, content binary"
 VERSION_SCHEMA = "relative_path string, modified_at timestamp_ntz"
@@ -18,36 +18,50 @@ INDEX_SCHEMA = "term string, relative_path string, chunk_index int, tf int, chun
 REFRESH = "1 hour"
 
 
-def refresh_index_batch(versions: VersionedTable, index: VersionedTable, batch: DataFrame, epoch_id: int) -> bool:
+BUCKETS = 64
+
+
+def path_bucket():
+    """Hash bucket of a document path; a path's versions and postings live in one bucket."""
+    return F.pmod(F.xxhash64("relative_path"), F.lit(BUCKETS))
+
+
+def index_tables(spark: SparkSession, versions_path: str, index_path: str) -> tuple[PartitionedTable, PartitionedTable]:
+    return PartitionedTable(spark, versions_path, path_bucket()), PartitionedTable(spark, index_path, path_bucket())
+
+
+def refresh_index_batch(versions: PartitionedTable, index: PartitionedTable, batch: DataFrame, epoch_id: int) -> bool:
     """Replace the postings of every path whose batch version is newer than the stored one.
 
-    Older or equal versions are ignored; other paths are untouched. The index
-    is committed before the version table, so a replay after a failure
-    rebuilds the same postings.
+    Older or equal versions are ignored; only the hash buckets of changed
+    paths are rewritten. The index is written before the version table, so a
+    replay after a failure rebuilds the same postings.
     """
-    if versions.meta().get("epoch", -1) >= epoch_id:
+    if versions.batch_done(epoch_id):
         return False
     latest = current_versions(batch)
-    stored = versions.read(VERSION_SCHEMA).withColumnRenamed("modified_at", "__stored_at")
+    touched_all = versions.partitions_of(latest)
+    stored = versions.read(VERSION_SCHEMA, touched_all).withColumnRenamed("modified_at", "__stored_at")
     newer = latest.join(stored, "relative_path", "left").filter(
         F.col("__stored_at").isNull() | (F.col("modified_at") > F.col("__stored_at"))
     ).drop("__stored_at")
-    if newer.limit(1).count() == 0:
+    touched = versions.partitions_of(newer)
+    if not touched:
         return False
     changed = broadcast_if_small(newer.select("relative_path"))
     postings = build_index(doc_chunks(chunk_markdown(newer)))
-    kept = index.read(INDEX_SCHEMA).join(changed, "relative_path", "left_anti").select(*INDEX_COLUMNS)
-    index.commit(kept.unionByName(postings.select(*INDEX_COLUMNS)), meta={"epoch": epoch_id})
-    still = versions.read(VERSION_SCHEMA).join(changed, "relative_path", "left_anti")
-    versions.commit(still.unionByName(newer.select("relative_path", "modified_at")), meta={"epoch": epoch_id})
+    kept = index.read(INDEX_SCHEMA, touched).join(changed, "relative_path", "left_anti").select(*INDEX_COLUMNS)
+    index.write(kept.unionByName(postings.select(*INDEX_COLUMNS)), epoch_id, touched)
+    still = versions.read(VERSION_SCHEMA, touched).join(changed, "relative_path", "left_anti")
+    versions.write(still.unionByName(newer.select("relative_path", "modified_at")), epoch_id, touched)
     return True
 
 
 def run_index_stream(
     spark: SparkSession,
     landing: str,
-    versions: VersionedTable,
-    index: VersionedTable,
+    versions: PartitionedTable,
+    index: PartitionedTable,
     checkpoint: str,
     continuous: bool = False,
     files_per_batch: int | None = None,

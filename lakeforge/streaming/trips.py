@@ -3,50 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.operators.merge import pick_per_key
 from lakeforge.plans.silver import SILVER_TRIP_COLUMNS, TRIP_KEY, deduplicate_trips
 from lakeforge.sources.trips import TRIP_FILE_PATTERN, purge_early_pickups, stream_trip_files
-from lakeforge.storage import VersionedTable
+from lakeforge.storage import PartitionedTable
 
 FRESHNESS = "60 minutes"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame):
-    cond = None
-    for k in TRIP_KEY:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def trip_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The deduplicated trip table, partitioned by pickup month (a trip key part, so a key lives in one month)."""
+    return PartitionedTable(spark, path, F.date_format("pickup_datetime", "yyyy-MM"))
 
 
-def refresh_batch(table: VersionedTable, bronze_batch: DataFrame, epoch_id: int, schema) -> bool:
+def refresh_batch(table: PartitionedTable, bronze_batch: DataFrame, epoch_id: int, schema) -> bool:
     """Merge one micro-batch of bronze rows into the deduplicated table.
 
-    Keys touched by the batch are re-decided from their stored row and the
-    new candidates with the same rule as the batch build, so a better-ranked
-    row arriving later replaces the stored one and the result never depends
-    on arrival order. An epoch already committed is skipped.
+    Only the pickup months the batch touches are read and rewritten. Keys in
+    them are re-decided from the stored row and the new candidates with the
+    same rule as the batch build, so a better-ranked row arriving later
+    replaces the stored one and the result never depends on arrival order.
+    A batch already marked done is skipped; a batch interrupted midway is
+    simply redone.
     """
-    if table.meta().get("epoch", -1) >= epoch_id:
+    if table.batch_done(epoch_id):
         return False
     candidates = deduplicate_trips(purge_early_pickups(bronze_batch))
-    stored = table.read(schema)
-    touched = broadcast_if_small(candidates.select(*TRIP_KEY).distinct())
-    untouched = stored.join(touched, _null_safe_on(stored, touched), "left_anti")
-    affected = stored.join(touched, _null_safe_on(stored, touched), "left_semi")
+    touched = table.partitions_of(candidates)
+    if not touched:
+        return False
+    stored = table.read(schema, touched)
     order = [c for c in SILVER_TRIP_COLUMNS if c not in TRIP_KEY]
-    winners = pick_per_key(affected.unionByName(candidates), TRIP_KEY, order, highest=False)
-    table.commit(untouched.unionByName(winners.select(*SILVER_TRIP_COLUMNS)), meta={"epoch": epoch_id})
+    merged = pick_per_key(stored.unionByName(candidates), TRIP_KEY, order, highest=False)
+    table.write(merged.select(*SILVER_TRIP_COLUMNS), epoch_id, touched)
     return True
 
 
 def run_trip_stream(
     spark: SparkSession,
     landing: str,
-    table: VersionedTable,
+    table: PartitionedTable,
     checkpoint: str,
     pattern: str = TRIP_FILE_PATTERN,
     continuous: bool = False,
