@@ -215,7 +215,15 @@ class PartitionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def write(self, df: DataFrame, epoch: int, touched: list[str]) -> None:
+    def last_batch(self) -> dict:
+        """Record of the newest completed batch (``{}`` before the first)."""
+        done = [c for c in list_children(self.spark, f"{self.path}/batches") if c.lstrip("-").isdigit()]
+        if not done:
+            return {}
+        newest = max(done, key=int)
+        return json.loads(read_text_file(self.spark, f"{self.path}/batches/{newest}"))
+
+    def write(self, df: DataFrame, epoch: int, touched: list[str], meta: dict | None = None) -> None:
         """Replace the ``touched`` partitions with the rows of ``df`` (which must hold all their rows)."""
         data_dir = f"{self.path}/data/{epoch:012d}-{uuid.uuid4().hex[:8]}"
         df.withColumn(self.KEY, self.key.cast("string")).write.partitionBy(self.KEY).parquet(data_dir)
@@ -225,4 +233,5 @@ class PartitionedTable:
             taken = [int(v[1:]) for v in list_children(self.spark, part_dir) if v.startswith("v") and v[1:].isdigit()]
             record = {"epoch": epoch, "data": f"{data_dir}/{self.KEY}={part}" if part in written else None}
             write_text_file(self.spark, f"{part_dir}/v{max(taken, default=0) + 1:08d}", json.dumps(record))
-        write_text_file(self.spark, f"{self.path}/batches/{epoch:012d}", json.dumps({"parts": sorted(set(touched) | written)}))
+        record = {"epoch": epoch, "parts": sorted(set(touched) | written), **(meta or {})}
+        write_text_file(self.spark, f"{self.path}/batches/{epoch:012d}", json.dumps(record))

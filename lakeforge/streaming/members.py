@@ -6,44 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.changes import apply_changes
-from lakeforge.plans.members import MEMBER_KEY, MEMBER_VALUES
-from lakeforge.storage import VersionedTable
+from lakeforge.plans.members import MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
+from lakeforge.storage import PartitionedTable
 
 CHANGE_SCHEMA = (
     "change_seq bigint, batch_id int, action string, is_update boolean, customer_id bigint, first_name string, "
     "last_name string, email string, city string, signup_date date, is_active boolean, updated_at timestamp_ntz, "
     "changed_at timestamp_ntz"
 )
+MEMBER_SCHEMA = (
+    "customer_id bigint, first_name string, last_name string, email string, city string, signup_date date, "
+    "is_active boolean, updated_at timestamp_ntz"
+)
+BUCKETS = 64
+
+
+def member_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The silver member table in hash buckets of the key, so a batch rewrites only the buckets it touches."""
+    return PartitionedTable(spark, path, F.pmod(F.xxhash64(MEMBER_KEY), F.lit(BUCKETS)))
 
 
-def start_target(target: VersionedTable, initial: DataFrame) -> None:
-    """Commit the initial member table as the first version of the stream's target."""
-    if not target.exists():
-        target.commit(initial, meta={"epoch": -1, "high_water_seq": None})
+def start_target(target: PartitionedTable, initial: DataFrame) -> None:
+    """Write the initial member table as batch 0 of the stream's target."""
+    if not target.batch_done(0):
+        rows = initial.select(*MEMBER_COLUMNS)
+        target.write(rows, 0, target.partitions_of(rows), meta={"high_water_seq": None})
 
 
-def apply_batch(target: VersionedTable, batch: DataFrame, epoch_id: int) -> bool:
-    """Apply one micro-batch of change records to ``target``; returns whether a version was written.
+def apply_batch(target: PartitionedTable, batch: DataFrame, epoch_id: int) -> bool:
+    """Apply one micro-batch of change records to ``target``; returns whether anything was written.
 
-    Idempotent: an epoch already committed (a batch re-delivered after a
+    Idempotent: a micro-batch already marked done (re-delivered after a
     failure between write and checkpoint commit) is skipped, and records at
     or below the applied high-water sequence (a replayed batch) are ignored.
-    A batch with nothing new writes nothing.
+    A batch with nothing new writes nothing. Only the key buckets holding
+    changed keys are rewritten.
     """
-    meta = target.meta()
-    if meta.get("epoch", -1) >= epoch_id:
+    epoch = epoch_id + 1
+    if target.batch_done(epoch):
         return False
-    high = meta.get("high_water_seq")
+    high = target.last_batch().get("high_water_seq")
     fresh = batch if high is None else batch.filter(F.col("change_seq") > F.lit(high))
     newest = fresh.agg(F.max("change_seq")).collect()[0][0]
     if newest is None:
         return False
-    state = apply_changes(target.read(), fresh, MEMBER_KEY, MEMBER_VALUES)
-    target.commit(state, meta={"epoch": epoch_id, "high_water_seq": int(newest)})
+    touched = target.partitions_of(fresh)
+    state = apply_changes(target.read(MEMBER_SCHEMA, touched), fresh, MEMBER_KEY, MEMBER_VALUES)
+    target.write(state, epoch, touched, meta={"high_water_seq": int(newest)})
     return True
 
 
-def run_change_stream(spark: SparkSession, landing: str, target: VersionedTable, checkpoint: str) -> DataFrame:
+def run_change_stream(spark: SparkSession, landing: str, target: PartitionedTable, checkpoint: str) -> DataFrame:
     """Consume every change file present under ``landing`` that the checkpoint has not seen, then stop."""
     changes = spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
     query = (
@@ -53,4 +66,4 @@ def run_change_stream(spark: SparkSession, landing: str, target: VersionedTable,
         .start()
     )
     query.awaitTermination()
-    return target.read()
+    return target.read(MEMBER_SCHEMA)
