@@ -47,9 +47,10 @@ def documents_to_text(files: DataFrame) -> DataFrame:
         .when(~F.col("format").isin("md", "txt", "html"), F.lit("unsupported format"))
         .when(F.col("__text").isNull(), F.lit("invalid utf-8"))
     )
-    text = F.when(error.isNotNull(), F.lit(None).cast("string")).when(
-        F.col("format") == "html", _html_text(F.col("__text"))
-    ).otherwise(F.col("__text"))
+    # Only HTML rows carry their text into the Python parser; the others pass NULL, which costs nothing.
+    is_html = error.isNull() & (F.col("format") == "html")
+    parsed = _html_text(F.when(is_html, F.col("__text")))
+    text = F.when(error.isNotNull(), F.lit(None).cast("string")).when(is_html, parsed).otherwise(F.col("__text"))
     return decoded.select("relative_path", "format", text.alias("text"), error.alias("error"))
 
 

@@ -116,3 +116,13 @@ def test_zone_upsert_takes_later_row_and_null(spark):
     target = spark.createDataFrame([(3, "C", "Z3", "S"), (2, "old", "old", "old")], "location_id int, borough string, zone string, service_zone string")
     out = {r["location_id"]: tuple(r)[1:] for r in silver.upsert_zones(target, delivery).collect()}
     assert out == {1: (None, "Z1b", "S"), 2: ("B", "Z2", "S"), 3: ("C", "Z3", "S")}
+
+
+def test_fact_build_never_shuffles_trips(spark, sf0001):
+    from lakeforge.plans import trip_jobs
+    from lakeforge.storage import Workspace
+
+    tables = trip_jobs.build_gold(spark, sf0001, Workspace(spark, "plan-test"))
+    plan = gold.fact_trip(tables["silver_trips"], tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 9
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
