@@ -1,8 +1,8 @@
 """Text jobs over rider feedback: prompts, a pluggable completion model, sentiment, topics, filtering,
 redaction and field extraction.
 
-No hosted language model is assumed. Each job keeps a table-in, table-out
-contract with a deterministic method: lexicons and patterns run as built-in
+No hosted language model is assumed. Each job takes a table and returns a
+table, using a deterministic method: lexicons and patterns run as built-in
 expressions, the topic model is an MLlib pipeline fitted on the labelled
 notes, and :func:`batch_complete` runs whatever model the caller supplies.
 """
