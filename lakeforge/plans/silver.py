@@ -27,6 +27,9 @@ SILVER_TRIP_RENAMES = {
 TRIP_KEY = ["pickup_datetime", "dropoff_datetime", "vendor_id", "pu_location_id", "do_location_id"]
 SILVER_TRIP_COLUMNS = [SILVER_TRIP_RENAMES.get(c, c) for c, _ in BRONZE_TRIP_COLUMNS] + ["adm_source_filename"]
 
+# Folder partition of the silver trip table.
+PICKUP_MONTH = "pickup_month"
+
 SILVER_ZONE_COLUMNS = ["location_id", "borough", "zone", "service_zone"]
 SILVER_WEATHER_SCHEMA = (
     "date_measure date, temp_avg_c double, temp_min_c double, temp_max_c double, "
@@ -54,15 +57,28 @@ def silver_trip_inserts(silver: DataFrame, bronze: DataFrame, loaded_at: _dt.dat
     candidates = valid_silver_rows(bronze).withColumn("adm_loaded_at", ntz_literal(loaded_at))
     if not null_safe:
         # A stored trip can only match a candidate picked up in the batch's time range, so only that
-        # slice of silver is read (Parquet statistics skip the rest).
+        # slice of silver is read: whole months are skipped by folder, the rest by Parquet statistics.
         bounds = candidates.agg(F.min("pickup_datetime").alias("lo"), F.max("pickup_datetime").alias("hi")).collect()[0]
         if bounds["lo"] is None:
             return candidates.limit(0)
         pickup = F.col("pickup_datetime")
-        silver = silver.filter((pickup >= ntz_literal(bounds["lo"])) & (pickup <= ntz_literal(bounds["hi"])))
+        in_range = (pickup >= ntz_literal(bounds["lo"])) & (pickup <= ntz_literal(bounds["hi"]))
+        if PICKUP_MONTH in silver.columns:
+            months = F.col(PICKUP_MONTH).between(bounds["lo"].strftime("%Y-%m"), bounds["hi"].strftime("%Y-%m"))
+            in_range = months & in_range
+        silver = silver.filter(in_range)
     return merge_insert_only(silver, candidates, TRIP_KEY, null_safe=null_safe)
 
 
+def append_silver_trips(rows: DataFrame, path: str) -> None:
+    """Append trips to the silver table, stored in one folder per pickup month."""
+    rows.withColumn(PICKUP_MONTH, pickup_month()).write.mode("append").partitionBy(PICKUP_MONTH).parquet(path)
+
+
+def pickup_month():
+    return F.date_format("pickup_datetime", "yyyy-MM")
+
+
 def deduplicate_trips(bronze: DataFrame) -> DataFrame:
     """One valid trip per key (NULL key parts equal); the representative is the least row by value.
 

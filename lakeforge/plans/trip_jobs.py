@@ -43,8 +43,8 @@ def silver_trips_first_run(spark: SparkSession, source_dir: str, ws: Workspace,
     path = ws.path("silver_trips")
     empty = spark.createDataFrame([], _silver_trip_schema(spark, source_dir))
     inserts = silver.silver_trip_inserts(empty, purged_bronze(spark, source_dir), loaded_at)
-    inserts.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    silver.append_silver_trips(inserts, path)
+    return spark.read.parquet(path).select(*silver.SILVER_TRIP_COLUMNS, "adm_loaded_at")
 
 
 def _silver_trip_schema(spark: SparkSession, source_dir: str):

@@ -126,3 +126,16 @@ def test_fact_build_never_shuffles_trips(spark, sf0001):
     plan = gold.fact_trip(tables["silver_trips"], tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 9
     assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_second_silver_run_on_month_folders(spark):
+    from lakeforge.storage import Workspace
+
+    path = Workspace(spark, "silver-months").path("silver_trips")
+    bronze = purge_early_pickups(edge_bronze(spark))
+    empty = spark.createDataFrame([], silver.valid_silver_rows(bronze).withColumn("adm_loaded_at", F.lit(None).cast("timestamp_ntz")).schema)
+    silver.append_silver_trips(silver.silver_trip_inserts(empty, bronze, run_clock()), path)
+    stored = spark.read.parquet(path)
+    assert silver.PICKUP_MONTH in stored.columns and stored.count() == 5
+    silver.append_silver_trips(silver.silver_trip_inserts(stored, bronze, run_clock()), path)
+    assert spark.read.parquet(path).count() == 6
