@@ -8,6 +8,7 @@ read back, so that the returned plan does not recompute the pipeline.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +76,7 @@ def silver_weather_first_run(spark: SparkSession, source_dir: str, ws: Workspace
 
 def _observed_codes(trips: DataFrame, ws: Workspace) -> DataFrame:
     """Write the distinct codes of all code dimensions once, from one scan of silver trips."""
-    path = ws.path("observed_codes")
+    path = ws.path(f"observed_codes/{uuid.uuid4().hex[:12]}")
     gold.observed_codes(trips).coalesce(1).write.parquet(path)
     return trips.sparkSession.read.parquet(path)
 

@@ -139,3 +139,41 @@ def test_second_silver_run_on_month_folders(spark):
     assert silver.PICKUP_MONTH in stored.columns and stored.count() == 5
     silver.append_silver_trips(silver.silver_trip_inserts(stored, bronze, run_clock()), path)
     assert spark.read.parquet(path).count() == 6
+
+
+def test_gold_refresh_keeps_keys_on_second_run(spark, sf0001):
+    from lakeforge.plans import trip_jobs
+    from lakeforge.storage import Workspace
+
+    ws = Workspace(spark, "refresh-test")
+    trips = trip_jobs.silver_trips_first_run(spark, sf0001, ws, run_clock())
+    zones = trip_jobs.silver_zones_first_run(spark, sf0001, ws)
+    first = {r["table_name"]: r["row_count"] for r in trip_jobs.gold_refresh(spark, ws, trips, zones).collect()}
+    keys_before = {name: sorted(tuple(r) for r in ws.table(name).read().select(idc, sk).collect()) for name, idc, sk in gold.SEQUENCED_DIMENSIONS}
+    second = {r["table_name"]: r["row_count"] for r in trip_jobs.gold_refresh(spark, ws, trips, zones).collect()}
+    keys_after = {name: sorted(tuple(r) for r in ws.table(name).read().select(idc, sk).collect()) for name, idc, sk in gold.SEQUENCED_DIMENSIONS}
+    assert first == second and keys_before == keys_after
+    all_keys = [sk for rows in keys_after.values() for _, sk in rows if sk != -1]
+    assert len(all_keys) == len(set(all_keys)) and min(all_keys) >= 1
+    assert first["dim_date"] == 366 and first["dim_time"] == 1441 and first["fact_trip"] == trips.count()
+
+
+def test_zone_csv_fails_on_malformed_line(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    from lakeforge.sources.zones import read_zone_csv
+
+    folder = tempfile.mkdtemp(prefix="zones-csv-")
+    # Made-up zone file: one good quoted row, then a row with a non-integer id.
+    with open(os.path.join(folder, "zones.csv"), "w") as fh:
+        fh.write('LocationID,Borough,Zone,service_zone\n1,"North, East","The ""Yard"" ",Core\nx,B,Z,S\n')
+    with pytest.raises(Exception):
+        read_zone_csv(spark, folder).collect()
+    good = tempfile.mkdtemp(prefix="zones-csv-")
+    with open(os.path.join(good, "zones.csv"), "w") as fh:
+        fh.write('LocationID,Borough,Zone,service_zone\n1,"North, East","The ""Yard"" ",\n')
+    row = read_zone_csv(spark, good).collect()[0]
+    assert (row["Borough"], row["Zone"], row["service_zone"]) == ("North, East", 'The "Yard" ', None)
