@@ -714,3 +714,58 @@ UNION ALL SELECT 'dim_rate_code', COUNT(DISTINCT RatecodeID) + 1 FROM s
 UNION ALL SELECT 'dim_payment_type', COUNT(DISTINCT payment_type) + 1 FROM s
 UNION ALL SELECT 'fact_trip', COUNT(*) FROM s
 """
+
+
+# The six validity terms of a trip, each with the reason reported when it fails (a NULL fails).
+REJECT_REASONS = [
+    ("pickup time missing", "tpep_pickup_datetime IS NOT NULL"),
+    ("dropoff time missing", "tpep_dropoff_datetime IS NOT NULL"),
+    ("dropoff not after pickup", "tpep_dropoff_datetime > tpep_pickup_datetime"),
+    ("distance negative or missing", "trip_distance >= 0"),
+    ("fare negative or missing", "fare_amount >= 0"),
+    ("total negative or missing", "total_amount >= 0"),
+]
+
+
+def reject_reasons(bronze: DataFrame) -> DataFrame:
+    """Rejected trips per failed validity term: ``reason, trip_count``.
+
+    A trip failing several terms counts under each; 'dropoff not after
+    pickup' is reported only when both times are present.
+    """
+    fails = [
+        F.when(~F.coalesce(F.expr(cond), F.lit(False)), F.lit(reason)) for reason, cond in REJECT_REASONS
+    ]
+    fails[2] = F.when(
+        F.col("tpep_pickup_datetime").isNotNull()
+        & F.col("tpep_dropoff_datetime").isNotNull()
+        & ~(F.col("tpep_dropoff_datetime") > F.col("tpep_pickup_datetime")),
+        F.lit(REJECT_REASONS[2][0]),
+    )
+    reasons = F.filter(F.array(*fails), lambda r: r.isNotNull())
+    return (
+        bronze.select(F.explode(reasons).alias("reason"))
+        .groupBy("reason")
+        .agg(F.count("*").alias("trip_count"))
+    )
+
+
+def run_trip_reject_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why purged bronze trips fail validation, counted per failed term."""
+    prepare(spark)
+    return reject_reasons(purged_bronze(spark, source_dir))
+
+
+TRIP_REJECT_REASONS_SQL = f"""
+WITH b AS ({_PURGED_SQL}),
+r AS (
+  SELECT 'pickup time missing' AS reason FROM b WHERE tpep_pickup_datetime IS NULL
+  UNION ALL SELECT 'dropoff time missing' FROM b WHERE tpep_dropoff_datetime IS NULL
+  UNION ALL SELECT 'dropoff not after pickup' FROM b
+    WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+      AND NOT (tpep_dropoff_datetime > tpep_pickup_datetime)
+  UNION ALL SELECT 'distance negative or missing' FROM b WHERE NOT coalesce(trip_distance >= 0, false)
+  UNION ALL SELECT 'fare negative or missing' FROM b WHERE NOT coalesce(fare_amount >= 0, false)
+  UNION ALL SELECT 'total negative or missing' FROM b WHERE NOT coalesce(total_amount >= 0, false))
+SELECT reason, COUNT(*) AS trip_count FROM r GROUP BY 1
+"""

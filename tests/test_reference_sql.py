@@ -12,6 +12,7 @@ CASES = [
     (trip_jobs.run_orphan_zone_ids, trip_jobs.ORPHAN_ZONE_IDS_SQL),
     (trip_jobs.run_zone_key_check, trip_jobs.ZONE_KEY_CHECK_SQL),
     (trip_jobs.run_trip_orphan_count, trip_jobs.TRIP_ORPHAN_COUNT_SQL),
+    (trip_jobs.run_trip_reject_reasons, trip_jobs.TRIP_REJECT_REASONS_SQL),
     (trip_jobs.run_weather_periods, trip_jobs.WEATHER_PERIODS_SQL),
     (trip_jobs.run_reconcile_trips, trip_jobs.RECONCILE_TRIPS_SQL),
     (trip_jobs.run_reconcile_zones, trip_jobs.RECONCILE_ZONES_SQL),
