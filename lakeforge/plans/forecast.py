@@ -90,10 +90,10 @@ def save_model(spark: SparkSession, model: PipelineModel, root: str, name: str,
 
 def training_signature(spark: SparkSession, source_dir: str) -> str:
     """A fingerprint of the sales input (file names, sizes, times) and the model settings."""
-    from lakeforge.storage import _fs
+    from lakeforge.storage import filesystem
 
     path = table_path(source_dir, "daily_units")
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     parts = []
     for st in fs.listStatus(jpath):
         parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")

@@ -22,7 +22,8 @@ from lakeforge.session import shared_root
 COMMIT_MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -30,31 +31,31 @@ def _fs(spark: SparkSession, path: str):
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path``, as Spark reports file paths."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return str(fs.makeQualified(jpath).toUri().toString())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     out = fs.create(jpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     stream = fs.open(jpath)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(
         spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
@@ -70,7 +71,7 @@ def read_text_file(spark: SparkSession, path: str) -> str:
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (never one passed in by a caller)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
 
