@@ -245,6 +245,14 @@ def merge_dimension(existing: DataFrame | None, incoming: DataFrame, id_col: str
     return unknown.unionByName(matched).unionByName(target_only).unionByName(numbered)
 
 
+def new_member_count(existing: DataFrame | None, incoming: DataFrame, id_col: str, sk_col: str) -> int:
+    """How many incoming members have no key yet (the size of the key block a merge will use)."""
+    members = incoming.filter(F.col(id_col) != UNKNOWN_KEY).select(id_col)
+    if existing is not None:
+        members = members.join(existing.filter(F.col(sk_col) != UNKNOWN_KEY).select(id_col), id_col, "left_anti")
+    return members.count()
+
+
 def max_key(dim: DataFrame, sk_col: str) -> int:
     """Largest surrogate key in a dimension (0 when it has only the unknown member)."""
     value = dim.agg(F.max(sk_col)).collect()[0][0]

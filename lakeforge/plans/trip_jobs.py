@@ -459,12 +459,23 @@ def gold_refresh(spark: SparkSession, ws: Workspace, silver_trips: DataFrame, si
     existing = {name: (ws.table(name).read() if ws.table(name).exists() else None) for name, _, _ in gold.SEQUENCED_DIMENSIONS}
     next_key = max([gold.max_key(d, sk) for (name, _, sk) in gold.SEQUENCED_DIMENSIONS if (d := existing[name]) is not None] or [0])
     dims = {"dim_date": ws.table("dim_date").read(), "dim_time": ws.table("dim_time").read()}
-    for name, id_col, sk_col in gold.SEQUENCED_DIMENSIONS:
-        merged = gold.merge_dimension(existing[name], incoming[name], id_col, sk_col, next_key)
+    seq = gold.SEQUENCED_DIMENSIONS
+    # Reserve one block of the shared sequence per dimension, in a fixed order, then merge the four
+    # dimensions concurrently; the keys are the same as merging them one after another.
+    with ThreadPoolExecutor(max_workers=len(seq)) as pool:
+        sizes = list(pool.map(lambda d: gold.new_member_count(existing[d[0]], incoming[d[0]], d[1], d[2]), seq))
+    starts, running = {}, next_key
+    for (name, _, _), size in zip(seq, sizes):
+        starts[name], running = running, running + size
+
+    def merge(d):
+        name, id_col, sk_col = d
         table = ws.table(name)
-        table.commit(merged.coalesce(1))
-        dims[name] = table.read()
-        next_key = max(next_key, gold.max_key(dims[name], sk_col))
+        table.commit(gold.merge_dimension(existing[name], incoming[name], id_col, sk_col, starts[name]).coalesce(1))
+        return name, table.read()
+
+    with ThreadPoolExecutor(max_workers=len(seq)) as pool:
+        dims.update(pool.map(merge, seq))
     fact = ws.table("fact_trip")
     fact.commit(gold.fact_trip(silver_trips, dims))
     dims["fact_trip"] = fact.read()
