@@ -39,6 +39,8 @@ BRONZE_TRIP_COLUMNS = [
 TIMESTAMP_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 TRIP_FILE_PATTERN = r"trips/.*[.]parquet"
 PURGE_BEFORE = "2025-01-01 00:00:00"
+# Most delivered files one micro-batch takes when a backlog is loaded.
+FILES_PER_BATCH = 1000
 
 
 def trip_file_schema(epoch_timestamps: bool = False) -> StructType:
@@ -81,6 +83,7 @@ def stream_trip_files(
     landing_root: str,
     pattern: str = TRIP_FILE_PATTERN,
     epoch_timestamps: bool = False,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream of bronze rows from trip files landing under ``landing_root``.
 
@@ -89,12 +92,15 @@ def stream_trip_files(
     it has read in the query's checkpoint, so each file is read once.
     """
     root = landing_root.rstrip("/")
-    raw = (
+    reader = (
         spark.readStream.schema(trip_file_schema(epoch_timestamps))
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(root)
     )
+    if files_per_batch:
+        # A backlog of files is split into bounded micro-batches instead of one huge one.
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.parquet(root)
     rel = relative_to(spark, root, F.col("_metadata.file_path"))
     tagged = raw.withColumn("__file", rel).filter(F.col("__file").rlike("^" + pattern + "$"))
     return to_bronze(tagged, "__file", epoch_timestamps)
@@ -107,6 +113,7 @@ def load_trip_files(
     checkpoint: str,
     pattern: str = TRIP_FILE_PATTERN,
     epoch_timestamps: bool = False,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append every not-yet-loaded trip file under ``landing_root`` to the bronze table.
 
@@ -117,7 +124,7 @@ def load_trip_files(
     losing or repeating a file.
     """
     query = (
-        stream_trip_files(spark, landing_root, pattern, epoch_timestamps)
+        stream_trip_files(spark, landing_root, pattern, epoch_timestamps, files_per_batch)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

@@ -69,13 +69,6 @@ def read_text_file(spark: SparkSession, path: str) -> str:
     return "\n".join(lines)
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never one passed in by a caller)."""
-    fs, jpath = filesystem(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def run_clock() -> _dt.datetime:
     """The run time as a wall-clock UTC timestamp, taken once per job."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

@@ -14,6 +14,7 @@ from lakeforge.plans.features import (
     recompute_from,
     replace_feature_rows,
 )
+from lakeforge.sources.trips import FILES_PER_BATCH
 from lakeforge.storage import PartitionedTable
 
 SALES_SCHEMA = (
@@ -72,7 +73,7 @@ def run_feature_stream(
     features: PartitionedTable,
     checkpoint: str,
     continuous: bool = False,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame | StreamingQuery:
     """Consume new sales files under ``landing``; daily refresh when ``continuous``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.changes import apply_changes
 from lakeforge.plans.members import MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
+from lakeforge.sources.trips import FILES_PER_BATCH
 from lakeforge.storage import PartitionedTable
 
 CHANGE_SCHEMA = (
@@ -56,9 +57,18 @@ def apply_batch(target: PartitionedTable, batch: DataFrame, epoch_id: int) -> bo
     return True
 
 
-def run_change_stream(spark: SparkSession, landing: str, target: PartitionedTable, checkpoint: str) -> DataFrame:
-    """Consume every change file present under ``landing`` that the checkpoint has not seen, then stop."""
-    changes = spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+def run_change_stream(
+    spark: SparkSession, landing: str, target: PartitionedTable, checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """Consume every change file present under ``landing`` that the checkpoint has not seen, then stop.
+
+    A backlog is taken oldest files first, ``files_per_batch`` at a time, so
+    change sets apply in the order they were delivered.
+    """
+    reader = spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    changes = reader.parquet(landing)
     query = (
         changes.writeStream.foreachBatch(lambda df, epoch: apply_batch(target, df, epoch))
         .option("checkpointLocation", checkpoint)

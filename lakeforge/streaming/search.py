@@ -10,6 +10,7 @@ from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.plans.documents import chunk_markdown, doc_chunks
 from lakeforge.plans.search import INDEX_COLUMNS, build_index
 from lakeforge.sources.files import current_versions
+from lakeforge.sources.trips import FILES_PER_BATCH
 from lakeforge.storage import PartitionedTable
 
 DOC_FILE_SCHEMA = "relative_path string, modified_at timestamp_ntz, size_bytes bigint, content binary"
@@ -64,7 +65,7 @@ def run_index_stream(
     index: PartitionedTable,
     checkpoint: str,
     continuous: bool = False,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame | StreamingQuery:
     """Consume new document-version files under ``landing``; hourly refresh when ``continuous``."""
     reader = spark.readStream.schema(DOC_FILE_SCHEMA).option("recursiveFileLookup", "true")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeforge.operators.merge import pick_per_key
 from lakeforge.plans.silver import SILVER_TRIP_COLUMNS, TRIP_KEY, deduplicate_trips
-from lakeforge.sources.trips import TRIP_FILE_PATTERN, purge_early_pickups, stream_trip_files
+from lakeforge.sources.trips import FILES_PER_BATCH, TRIP_FILE_PATTERN, purge_early_pickups, stream_trip_files
 from lakeforge.storage import PartitionedTable
 
 FRESHNESS = "60 minutes"
@@ -49,13 +49,14 @@ def run_trip_stream(
     checkpoint: str,
     pattern: str = TRIP_FILE_PATTERN,
     continuous: bool = False,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame | StreamingQuery:
     """Consume new trip files under ``landing`` into the deduplicated table.
 
     By default processes what is present and stops (``availableNow``); with
     ``continuous`` it keeps running and refreshes every sixty minutes.
     """
-    stream = stream_trip_files(spark, landing, pattern)
+    stream = stream_trip_files(spark, landing, pattern, files_per_batch=files_per_batch)
     schema = deduplicate_trips(spark.createDataFrame([], stream.schema)).schema
     writer = stream.writeStream.foreachBatch(lambda df, epoch: refresh_batch(table, df, epoch, schema)).option(
         "checkpointLocation", checkpoint
