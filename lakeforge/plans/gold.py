@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,9 +190,12 @@ def fact_trip(silver_trips: DataFrame, dims: Mapping[str, DataFrame]) -> DataFra
     Each dimension is checked once for unique keys and a bounded size before
     it is broadcast, so the trips are never shuffled.
     """
-    date_dim = checked_dimension(dims["dim_date"], "date_sk", "dim_date")
-    time_dim = checked_dimension(dims["dim_time"], "time_sk", "dim_time")
-    loc = checked_dimension(dims["dim_location"], "location_id", "dim_location")
+    keyed = [("dim_date", "date_sk"), ("dim_time", "time_sk"), ("dim_location", "location_id")]
+    keyed += [(name, idc) for name, _, _, idc, _, _, _ in CODE_DIMENSIONS]
+    # The six checks are small independent jobs; run them concurrently.
+    with ThreadPoolExecutor(max_workers=len(keyed)) as pool:
+        checked = dict(pool.map(lambda d: (d[0], checked_dimension(dims[d[0]], d[1], d[0])), keyed))
+    date_dim, time_dim, loc = checked["dim_date"], checked["dim_time"], checked["dim_location"]
     f = silver_trips
     f = lookup(f, date_dim, date_key("pickup_datetime"), "date_sk", "date_sk", "pickup_date_sk", max_rows=None)
     f = lookup(f, date_dim, date_key("dropoff_datetime"), "date_sk", "date_sk", "dropoff_date_sk", max_rows=None)
@@ -200,8 +204,7 @@ def fact_trip(silver_trips: DataFrame, dims: Mapping[str, DataFrame]) -> DataFra
     f = lookup(f, loc, F.col("pu_location_id").cast("int"), "location_id", "location_sk", "pickup_location_sk", max_rows=None)
     f = lookup(f, loc, F.col("do_location_id").cast("int"), "location_id", "location_sk", "dropoff_location_sk", max_rows=None)
     for name, src, sk, idc, _, _, _ in CODE_DIMENSIONS:
-        code_dim = checked_dimension(dims[name], idc, name)
-        f = lookup(f, code_dim, F.col(src).cast("int"), idc, sk, sk, max_rows=None)
+        f = lookup(f, checked[name], F.col(src).cast("int"), idc, sk, sk, max_rows=None)
     return f.select(
         *[F.col(c).cast("int").alias(c) for c in FACT_KEY_COLUMNS],
         F.col("passenger_count").cast("int").alias("passenger_count"),
