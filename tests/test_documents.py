@@ -99,3 +99,51 @@ def test_bm25_matches_direct_computation(spark):
     assert got[(1, 2)][0] == "b" and math.isclose(got[(1, 2)][1], score("b", ["cedar", "pine"]))
     assert got[(1, 1)] == got[(2, 1)] and got[(1, 2)] == got[(2, 2)]
     assert not any(k[0] in (3, 4) for k in got)
+
+
+def _files(spark, rows):
+    return spark.createDataFrame(rows, "relative_path string, modified_at timestamp_ntz, size_bytes long, content binary")
+
+
+def test_documents_to_text_formats_and_versions(spark):
+    import datetime as dt
+
+    from lakeforge.plans.documents import documents_to_text, extract_file_fields
+
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    # Made-up document folder: two versions of one path, CRLF text, HTML, PDF bytes, invalid UTF-8, empty file.
+    rows = [
+        ("a.md", t0, 3, b"old"),
+        ("a.md", t1, 20, "# Title\r\nbody é\r\n".encode()),
+        ("b.html", t0, 40, b"<html><head><title>Page</title></head><body><h2>Sub</h2><p>x &amp; y</p></body></html>"),
+        ("c.pdf", t0, 4, b"%PDF"),
+        ("d.txt", t0, 2, b"\xff\xfe"),
+        ("e.txt", t0, 0, b""),
+    ]
+    out = {r["relative_path"]: r for r in documents_to_text(_files(spark, rows)).collect()}
+    assert out["a.md"]["text"] == "# Title\nbody é\n" and out["a.md"]["format"] == "md" and out["a.md"]["error"] is None
+    assert out["b.html"]["text"] == "## Sub\nx & y"
+    assert (out["c.pdf"]["text"], out["c.pdf"]["error"]) == (None, "no decoder")
+    assert (out["d.txt"]["text"], out["d.txt"]["error"]) == (None, "invalid utf-8")
+    assert (out["e.txt"]["text"], out["e.txt"]["error"]) == ("", None)
+    files = _files(spark, rows)
+    fields = {r["relative_path"]: r["fields"] for r in extract_file_fields(documents_to_text(files), files).collect()}
+    assert fields["a.md"]["title"] == "Title" and fields["b.html"]["title"] == "Page" and fields["c.pdf"]["title"] == "c"
+
+
+def test_listing_and_binary_reader(spark):
+    import os
+    import tempfile
+
+    from lakeforge.sources.files import list_files, listing_by_suffix, read_binary_files
+
+    root = tempfile.mkdtemp(prefix="docs-")
+    os.makedirs(os.path.join(root, "guides"))
+    for name, body in [("guides/a.md", b"# A"), ("b.txt", b"text"), ("c.md", b"")]:
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(body)
+    assert len(list_files(spark, root).collect()) == 3
+    files = read_binary_files(spark, root)
+    assert sorted(r["relative_path"] for r in files.collect()) == ["b.txt", "c.md", "guides/a.md"]
+    md = sorted(r["relative_path"] for r in listing_by_suffix(files, ".md").collect())
+    assert md == ["c.md", "guides/a.md"]

@@ -177,3 +177,15 @@ def test_zone_csv_fails_on_malformed_line(spark):
         fh.write('LocationID,Borough,Zone,service_zone\n1,"North, East","The ""Yard"" ",\n')
     row = read_zone_csv(spark, good).collect()[0]
     assert (row["Borough"], row["Zone"], row["service_zone"]) == ("North, East", 'The "Yard" ', None)
+
+
+def test_schema_inference_and_peek(spark, sf0001):
+    from lakeforge.plans import trip_jobs
+
+    shape = trip_jobs.run_trip_schema_infer(spark, sf0001).orderBy("position").collect()
+    assert len(shape) == 21 and shape[0]["column_name"] == "VendorID" and shape[-1]["column_name"] == "source_file"
+    types = {r["column_name"]: r["data_type"] for r in shape}
+    assert types["tpep_pickup_datetime"] == "timestamp_ntz" and types["VendorID"] == "bigint" and types["fare_amount"] == "double"
+    peek = trip_jobs.run_bronze_trip_peek(spark, sf0001, n=7)
+    bronze = trip_jobs.bronze_trips(spark, sf0001)
+    assert peek.count() == 7 and peek.exceptAll(bronze).count() == 0
