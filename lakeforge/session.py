@@ -49,6 +49,7 @@ def local_session(app_name: str = "lakeforge", cores: int = 8, shuffle_partition
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="lakeforge-warehouse-"))
     )
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
