@@ -217,9 +217,13 @@ def run_compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     ws = Workspace(spark, "compare_models")
     frame = model_frame(FeatureTables(spark, source_dir, ws).training_set())
-    rows = compare_models(frame, run_clock())
-    rows.write.mode("append").parquet(ws.path("model_metrics"))
-    return rows.drop("run_at")
+    run_at = run_clock()
+    rows = compare_models(frame, run_at)
+    metrics = f"{ModelRegistry(spark).root}/{MODEL_NAME}/{training_signature(spark, source_dir)}/metrics"
+    rows.write.mode("append").parquet(metrics)
+    # This run's rows, read back from the metrics table that keeps every earlier run.
+    mine = spark.read.parquet(metrics).filter(F.col("run_at") == ntz_literal(run_at))
+    return mine.select("model_name", "params", "mae_mean", "mae_std")
 
 
 def run_batch_forecast(spark: SparkSession, source_dir: str, forecast_date: _dt.date = DEFAULT_FORECAST_DATE) -> DataFrame:
@@ -236,7 +240,8 @@ def run_batch_forecast(spark: SparkSession, source_dir: str, forecast_date: _dt.
         _, path = train_regressor(spark, tables.training_set(), root, version)
     model = PipelineModel.load(f"{path}/model")
     feats = inference_features(tables.series, tables.demand, tables.calendar, forecast_date)
-    target = ws.path("forecasts")
+    # One forecast table per input, kept across runs; a rerun replaces only its own date.
+    target = f"{registry.root}/{MODEL_NAME}/{signature}/forecasts"
     write_forecast(forecast(model, feats), target)
     out = spark.read.parquet(target).filter(F.col("forecast_date") == F.lit(forecast_date.isoformat()).cast("date"))
     return out.select("forecast_date", *SERIES_KEYS, "prediction")
