@@ -107,10 +107,33 @@ def training_set(series: DataFrame, demand: DataFrame, calendar: DataFrame) -> D
     return point_in_time(spine, DATE_COL, demand, calendar).select(*SERIES_KEYS, DATE_COL, "units_sold", *MODEL_FEATURES)
 
 
-def inference_features(series: DataFrame, demand: DataFrame, calendar: DataFrame, forecast_date: _dt.date) -> DataFrame:
-    """Every product-store pair at ``forecast_date`` with its latest features at or before that date."""
+def inference_features(
+    series: DataFrame,
+    demand: DataFrame,
+    calendar: DataFrame,
+    forecast_date: _dt.date,
+    calendar_of_forecast_date: bool = False,
+) -> DataFrame:
+    """Every product-store pair at ``forecast_date`` with its latest features at or before that date.
+
+    By default the calendar values are those of the pair's last sale day, as
+    the point-in-time join gives them. With ``calendar_of_forecast_date`` they
+    describe the forecast date itself, with the promotion flag carried from
+    the last sale day.
+    """
     spine = series.select(*SERIES_KEYS).distinct().withColumn("forecast_date", date_literal(forecast_date))
-    return point_in_time(spine, "forecast_date", demand, calendar).select("forecast_date", *SERIES_KEYS, *MODEL_FEATURES)
+    rows = point_in_time(spine, "forecast_date", demand, calendar).select("forecast_date", *SERIES_KEYS, *MODEL_FEATURES)
+    if not calendar_of_forecast_date:
+        return rows
+    own = calendar_features(rows.select(*SERIES_KEYS, F.col("forecast_date").alias(DATE_COL), "is_promo"))
+    fresh = own.select(*SERIES_KEYS, *[F.col(c).alias(f"__{c}") for c in CALENDAR_FEATURES if c != "is_promo"])
+    out = rows.join(fresh, SERIES_KEYS)
+    return out.select(
+        "forecast_date",
+        *SERIES_KEYS,
+        *DEMAND_FEATURES,
+        *[F.col("is_promo") if c == "is_promo" else F.col(f"__{c}").alias(c) for c in CALENDAR_FEATURES],
+    )
 
 
 class FeatureTables:

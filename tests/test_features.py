@@ -8,6 +8,7 @@ import pytest
 
 from lakeforge.operators.asof import asof_join
 from lakeforge.plans import features as f
+from lakeforge.storage import Workspace
 
 
 def pandas_features(sales: pd.DataFrame) -> pd.DataFrame:
@@ -60,3 +61,13 @@ def test_inference_features_one_row_per_pair(spark, sf0001):
     inf = f.run_inference_features(spark, sf0001)
     sales = pd.read_parquet(os.path.join(sf0001, "daily_units.parquet"))
     assert inf.count() == len(sales[["product_id", "store_id"]].drop_duplicates())
+
+
+def test_inference_calendar_of_forecast_date(spark, sf0001):
+    import datetime as dt
+
+    t = f.FeatureTables(spark, sf0001, Workspace(spark, "inf-cal"))
+    day = dt.date(2026, 4, 11)
+    rows = f.inference_features(t.series, t.demand, t.calendar, day, calendar_of_forecast_date=True).collect()
+    assert rows and all((r["day_of_week"], r["month"], r["day_of_year"], r["is_weekend"]) == (5, 4, 101, 1) for r in rows)
+    assert list(rows[0].asDict()) == ["forecast_date", "product_id", "store_id", *f.MODEL_FEATURES]
