@@ -56,16 +56,18 @@ def merge_upsert(
     source: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] | None = None,
+    source_is_unique: bool = False,
 ) -> DataFrame:
     """Overwrite matching target rows with source rows, insert the rest, keep target-only rows.
 
     A source NULL overwrites the target value. When the source repeats a key,
     ``order`` picks the winner (highest wins); without it repeated keys are
-    an error, as a MERGE would raise.
+    an error, as a MERGE would raise. Pass ``source_is_unique`` when the
+    source is unique by construction, to skip that check's extra pass.
     """
     if order:
         source = pick_per_key(source, keys, order)
-    else:
+    elif not source_is_unique:
         repeated = source.groupBy(*keys).count().filter("count > 1").limit(1).count()
         if repeated:
             raise ValueError(f"source repeats a key of {list(keys)}; pass order= to choose a row")

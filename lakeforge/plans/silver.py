@@ -122,5 +122,8 @@ def daily_weather(readings: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
 
 
 def upsert_weather(silver: DataFrame, daily: DataFrame) -> DataFrame:
-    """Silver weather after an upsert by date; updated dates carry the new load stamp."""
-    return merge_upsert(silver, daily, ["date_measure"])
+    """Silver weather after an upsert by date; updated dates carry the new load stamp.
+
+    ``daily`` comes from :func:`daily_weather`, one row per date by construction.
+    """
+    return merge_upsert(silver, daily, ["date_measure"], source_is_unique=True)

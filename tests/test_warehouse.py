@@ -189,3 +189,16 @@ def test_schema_inference_and_peek(spark, sf0001):
     peek = trip_jobs.run_bronze_trip_peek(spark, sf0001, n=7)
     bronze = trip_jobs.bronze_trips(spark, sf0001)
     assert peek.count() == 7 and peek.exceptAll(bronze).count() == 0
+
+
+def test_upsert_rejects_repeated_source_keys(spark):
+    import pytest
+
+    from lakeforge.operators.merge import merge_upsert
+
+    target = spark.createDataFrame([(1, "a")], "k int, v string")
+    source = spark.createDataFrame([(2, "b"), (2, "c"), (1, None)], "k int, v string")
+    with pytest.raises(ValueError):
+        merge_upsert(target, source, ["k"])
+    out = {r["k"]: r["v"] for r in merge_upsert(target, source.filter("v IS NULL OR v = 'b'"), ["k"]).collect()}
+    assert out == {1: None, 2: "b"}
