@@ -46,9 +46,11 @@ def apply_changes(
     per key to: the last plain DELETE wipes the key; after it, the first
     INSERT inserts and every later update INSERT overwrites; with no DELETE a
     present key only takes update INSERTs. All steps are keyed aggregations
-    and joins, so no key's history is gathered in one place.
+    and joins, so no key's history is gathered in one place. The aggregates
+    are maxima and minima, which a repeated copy of a record cannot change,
+    so replays need no separate de-duplication pass (and shuffle).
     """
-    ch = distinct_changes(changes, seq)
+    ch = changes
     is_delete = (F.col("action") == "DELETE") & ~F.col("is_update")
     is_insert = F.col("action") == "INSERT"
     packed = F.struct(F.col(seq).alias("__seq"), *[F.col(c) for c in value_cols])
