@@ -14,6 +14,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,18 @@ def open_file(path: str, mode: str):
     return store.open_input_file(inner)
 
 
+class Places(dict):
+    """A number for each distinct word, given on first sight."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
+
+
 class WordEncoder:
     """Encode texts with a tokenizer file, each distinct word once.
 
@@ -66,34 +79,43 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        self.places = Places()
+        self.ids, self.ends, self.whole = np.zeros(1 << 20, np.uint32), np.zeros(1, np.int64), np.zeros(0, bool)
 
-    def learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids end to end, and how many each text has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ends = self.ends[-1] + np.cumsum(lengths)
-        if ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids[: self.ends[-1]], np.zeros(int(ends[-1]), np.uint32)])
-        self.ids[self.ends[-1] : ends[-1]] = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
-        self.ends = np.concatenate([self.ends, ends])
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+    def learn(self) -> None:
+        """Encode the words seen since the last call; mark those with white space beside a blank."""
+        words, self.places.new = self.places.new, []
+        ids, lengths = self.ids_of(words)
+        begin = int(self.ends[-1])
+        if begin + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:begin], np.zeros(begin + 2 * len(ids), np.uint32)])
+        self.ids[begin : begin + len(ids)] = ids
+        self.ends = np.concatenate([self.ends, begin + np.cumsum(lengths)])
+        whole = [w[-1:].isspace() or w[:1] == " " and w[1:2].isspace() or "\0" in w for w in words]
+        self.whole = np.concatenate([self.whole, np.array(whole, bool)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        import re
-
-        if len(self.place) > KEPT_WORDS:
+        if len(self.places) > KEPT_WORDS:
             self.forget()
-        # NUL marks the cuts, so a text that has one is encoded whole too.
-        odd = re.compile(r"\s | \s|^ | $|\x00").search
-        pieces = [[t] if odd(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        new = {w for p in pieces for w in p if w not in self.place}
-        if new:
-            self.learn(sorted(new))
+        place = self.places.__getitem__
+        found = []
+        for text in texts:
+            # NUL marks the cuts; a text that has one itself is encoded whole.
+            pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else ["\0"]
+            found.append(np.fromiter(map(place, pieces), np.int64, len(pieces)))
+        if self.places.new:
+            self.learn()
         out = []
-        for p in pieces:
-            at = np.fromiter(map(self.place.__getitem__, p), np.int64, len(p))
+        for text, at in zip(texts, found):
+            if self.whole[at].any():
+                out.append(self.ids_of([text])[0])
+                continue
             begin, length = self.ends[at], self.ends[at + 1] - self.ends[at]
             last = np.cumsum(length)
             out.append(self.ids[np.arange(last[-1]) + np.repeat(begin - last + length, length)])
