@@ -35,7 +35,7 @@ ENTRY = np.dtype([("packed", "<u4"), ("raw", "<u4"), ("checksum", "<u4")])
 FOOTER = np.dtype([("frames", "<u4"), ("flags", "u1"), ("magic", "<u4")])
 
 #: Distinct words whose ids a worker keeps between tasks.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 600_000
 
 MANIFEST = "part int, file string, documents long, tokens long"
 
