@@ -86,36 +86,44 @@ class WordWeights:
         return 1 / (1 + np.exp(-np.bincount(text, found, len(offsets) - 1) - self.bias))
 
 
+def text_counts(texts: list[str], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Features (sorted hashes) and the number of texts that have each; ``known`` limits them."""
+    reader, features, totals = FeatureReader(known), np.zeros(0, U64), np.zeros(0, np.int64)
+    for _, _, data, offsets in text_slices(pa.array(texts, pa.string())):
+        found, times = np.unique(reader.read(data, offsets)[1], return_counts=True)
+        every, place = np.unique(np.concatenate([features, found]), return_inverse=True)
+        totals = np.bincount(place, np.concatenate([totals, times]), len(every)).astype(np.int64)
+        features = every
+    return features, totals
+
+
+def telling_features(toxic: list[str], unlabelled: list[str]) -> np.ndarray:
+    """Features of two toxic texts or more that are much rarer in unlabelled texts."""
+    features, times = text_counts(toxic)
+    features, times = features[times >= 2], times[times >= 2]
+    common, elsewhere = text_counts(unlabelled, features)
+    other = np.zeros(len(features), np.int64)
+    other[np.searchsorted(features, common)] = elsewhere
+    return features[times / len(toxic) >= LIFT * other / len(unlabelled)]
+
+
 class Sample:
-    """The features of some texts, laid out for repeated passes."""
+    """The known features of some texts, laid out for repeated passes."""
 
-    def __init__(self, texts: list[str], known: np.ndarray | None = None, least: int = 1):
-        """Keeps the ``known`` features, or those that at least ``least`` of the texts have."""
+    def __init__(self, texts: list[str], known: np.ndarray):
         reader, found = FeatureReader(known), []
         for first, _, data, offsets in text_slices(pa.array(texts, pa.string())):
             text, feature = reader.read(data, offsets)
-            found.append((text + first, feature))
-        text, feature = (np.concatenate(c) for c in zip(*found))
-        self.known, place, times = np.unique(feature, return_inverse=True, return_counts=True)
-        if known is None:
-            self.known, kept = self.known[times >= least], times[place] >= least
-            text, feature = text[kept], feature[kept]
-        else:
-            self.known = known
-        self.count, self.texts, self.places = len(texts), text, np.searchsorted(self.known, feature)
-
-    def keep(self, wanted: np.ndarray) -> None:
-        """Drop the features that are not marked as wanted."""
-        there = wanted[self.places]
-        self.texts, self.places = self.texts[there], (np.cumsum(wanted) - 1)[self.places[there]]
-        self.known = self.known[wanted]
+            found.append((text + first, np.searchsorted(known, feature)))
+        self.count, self.features = len(texts), len(known)
+        self.texts, self.places = (np.concatenate(c) for c in zip(*found))
 
     def logits(self, weights: np.ndarray, bias: float) -> np.ndarray:
         return np.bincount(self.texts, weights[self.places], self.count) + bias
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """Sum of a value per text over the texts that have each feature."""
-        return np.bincount(self.places, per_text[self.texts], len(self.known))
+        return np.bincount(self.places, per_text[self.texts], self.features)
 
 
 def fit_toxicity(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 300, evidence: float = 1.0, rate: float = 0.1) -> WordWeights:
@@ -129,14 +137,10 @@ def fit_toxicity(toxic: list[str], unlabelled: list[str], prior: float, steps: i
     base = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return WordWeights(np.zeros(0, U64), np.zeros(0), base)
-    known = Sample(toxic, least=2)
-    rest = Sample(unlabelled, known.known)
-    ones = np.ones(known.count), np.ones(rest.count)
-    telling = known.spread(ones[0]) / known.count >= LIFT * rest.spread(ones[1]) / rest.count
-    known.keep(telling)
-    rest.keep(telling)
+    features = telling_features(toxic, unlabelled)
+    known, rest = Sample(toxic, features), Sample(unlabelled, features)
     penalty = evidence * prior / known.count
-    weights, bias = np.zeros(len(known.known)), base
+    weights, bias = np.zeros(len(features)), base
     first, second = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
         on_known, on_rest = known.logits(weights, bias), rest.logits(weights, bias)
@@ -158,7 +162,7 @@ def fit_toxicity(toxic: list[str], unlabelled: list[str], prior: float, steps: i
         weights = np.where(moved * weights < 0, 0, moved)  # a weight stops at 0 before it changes sign
         bias -= change[-1]
     used = np.flatnonzero(weights)
-    return WordWeights(known.known[used], weights[used], float(bias))
+    return WordWeights(features[used], weights[used], float(bias))
 
 
 def score_toxicity(docs: DataFrame, model: WordWeights) -> DataFrame:
