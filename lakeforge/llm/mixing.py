@@ -128,6 +128,17 @@ def mix_sources(
     return take_repetitions(sized, targets, seed)
 
 
+def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The mixture itself: every document as often as ``mixed`` takes it, with all its columns.
+
+    Rows that share an id are taken as often as the one that is taken most.
+    """
+    often = mixed.groupBy("doc_id").agg(F.max("repetitions").alias("__often")).filter("__often > 0")
+    often = often.withColumnRenamed("doc_id", "__id")
+    found = docs.join(often, docs["doc_id"].eqNullSafe(often["__id"]))
+    return found.withColumn("__turn", F.explode(F.sequence(F.lit(1), "__often"))).select(*[docs[c] for c in docs.columns])
+
+
 def run_source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words taken from each document when sources weigh 5, 2 and 1 in turn.
 

@@ -264,6 +264,17 @@ def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, width: i
     return signed.select("doc_id", "node").join(result, "node").select("doc_id", "class_id", "n_links", "n_linked_texts")
 
 
+def keep_one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One document of each class of near duplicates: the one with the smallest ``doc_id``.
+
+    Equal rows become one. Documents without an id are kept.
+    """
+    classes = similarity_classes(docs, similarity)
+    first = classes.filter("doc_id = class_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(docs.filter("doc_id is null"))
+
+
 def run_similarity_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document at a similarity of 0.8."""
     return similarity_classes(read_documents(spark, source_dir))

@@ -165,14 +165,29 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, network: ByteNetwork, least: float = THRESHOLD) -> DataFrame:
+    """The documents that score at least ``least``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [network.score(data, offsets) for _, _, data, offsets in text_slices(batch.column("text"))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteNetwork:
+    """Fit a network on at most ``sample_rows`` labelled documents outside the held-out part."""
+    known = labelled_sample(docs, labels, "quality", sample_rows)
+    return fit_network(known.text.tolist(), known.label.to_numpy(np.float32))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Fit on labelled documents outside the held-out part and score all.
 
     Returns ``doc_id, held_out, score, predicted``, a row per input row.
     """
-    known = labelled_sample(docs, labels, "quality", sample_rows)
-    network = fit_network(known.text.tolist(), known.label.to_numpy(np.float32))
-    return score_quality(docs, network).select(
+    return score_quality(docs, fit_quality(docs, labels, sample_rows)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
 
