@@ -110,7 +110,8 @@ class ByteNetwork:
         counts = np.diff(firsts)
         doc = np.repeat(np.arange(len(labels)), counts)
         active = np.tanh(best + w["shift"])
-        is_top = active == features[doc, FILTERS:]
+        is_top = (active == features[doc, FILTERS:]).astype(np.float32)
+        is_top /= np.add.reduceat(is_top, firsts[:-1])[doc]  # equal chunks share the slope
         back = error[doc, None] * (w["out"][:FILTERS] / counts[doc, None] + w["out"][FILTERS:] * is_top)
         back = (back * (1 - active**2)).astype(np.float32)
         seen = chunks[np.arange(len(chunks))[:, None, None], where[:, :, None] + np.arange(WIDTH)]
