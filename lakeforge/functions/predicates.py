@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def valid_trip(pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime") -> Column:
+def trip_rule(pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime") -> Column:
     """The six-term trip rule: both times present, dropoff after pickup, distance, fare and total >= 0.
 
-    A NULL in any term rejects the row, so the result is never NULL.
+    For filters, which drop NULL results anyway: bare comparisons reach the Parquet scan.
     """
-    rule = (
+    return (
         F.col(pickup).isNotNull()
         & F.col(dropoff).isNotNull()
         & (F.col(dropoff) > F.col(pickup))
@@ -19,7 +19,11 @@ def valid_trip(pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropof
         & (F.col("fare_amount") >= 0)
         & (F.col("total_amount") >= 0)
     )
-    return F.coalesce(rule, F.lit(False))
+
+
+def valid_trip(pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime") -> Column:
+    """The trip rule as a value that is never NULL, for counting and negation: NULL in a term rejects the row."""
+    return F.coalesce(trip_rule(pickup, dropoff), F.lit(False))
 
 
 def is_true(cond: Column) -> Column:

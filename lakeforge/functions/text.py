@@ -41,8 +41,12 @@ def fill_template(template: str, values: Sequence) -> Column:
 
 
 def terms(c) -> Column:
-    """The terms of a text: lower-cased runs of letters and digits, in order."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(TERM_PATTERN), 0)
+    """The terms of a text: lower-cased runs of letters and digits, in order.
+
+    Letters are lower-cased one by one. The two whose lower case would depend on
+    their surroundings or become two characters are mapped beforehand.
+    """
+    return F.regexp_extract_all(F.lower(F.translate(_col(c), "İΣ", "iσ")), F.lit(TERM_PATTERN), 0)
 
 
 def file_url(root: str, relative_path) -> Column:

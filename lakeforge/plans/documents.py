@@ -155,8 +155,8 @@ def extract_file_fields(docs: DataFrame, files: DataFrame) -> DataFrame:
     """Typed fields per current file: ``relative_path, format, fields struct<title, author>``.
 
     Title: the HTML title, else the first level-1 heading, else the first
-    heading, else the file name without its suffix. Author: an 'Author:' or
-    'By' line when present, else NULL.
+    heading, else the file name without its suffix. Author: an 'Author:', 'By:' or
+    'Written by' line when present, else NULL.
     """
     current = current_versions(files.select("relative_path", "modified_at", "content")).select(
         "relative_path", F.col("content").cast("string").alias("__raw")
@@ -174,7 +174,7 @@ def extract_file_fields(docs: DataFrame, files: DataFrame) -> DataFrame:
         F.nullif(first_heading, F.lit("")),
         stem,
     )
-    author = F.nullif(F.regexp_extract("text", r"(?im)^\s*(?:author|by)\s*:?\s+(.+?)\s*$", 1), F.lit(""))
+    author = F.nullif(F.regexp_extract("text", r"(?im)^\s*(?:author\s*:\s*|written by\s*:?\s+|by\s*:\s*)(\S.*?)\s*$", 1), F.lit(""))
     return joined.select(
         "relative_path", "format", F.struct(title.alias("title"), author.alias("author")).alias("fields")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.literals import ntz_literal
 from lakeforge.functions.numeric import fahrenheit_to_celsius
-from lakeforge.functions.predicates import valid_trip
+from lakeforge.functions.predicates import trip_rule, valid_trip
 from lakeforge.operators.merge import merge_insert_only, merge_upsert, pick_per_key
 from lakeforge.sources.trips import BRONZE_TRIP_COLUMNS
 
@@ -39,7 +39,7 @@ SILVER_WEATHER_SCHEMA = (
 
 def valid_silver_rows(bronze: DataFrame) -> DataFrame:
     """Valid bronze trips under their silver names (no load stamp)."""
-    kept = bronze.filter(valid_trip())
+    kept = bronze.filter(trip_rule())
     return kept.select(*[F.col(c).alias(SILVER_TRIP_RENAMES.get(c, c)) for c in bronze.columns])
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +50,20 @@ TOPIC_DESCRIPTIONS = {
     "praise": "praise great excellent thank thanks clean spotless friendly compliment happy",
 }
 
+# Names and places end at the first word without a capital. Where the whole sentence is in capitals, or
+# has none, punctuation or one of these words ends them.
+_NOT_A_NAME = r"(?!(?i:and|but|i|on|my|the|from|with|in|at|to|you|call)\b)"
+_CAPITALISED = r"\p{Lu}[\p{L}'-]*(?: \p{Lu}[\p{L}'-]*)*"
+_SHOUTED = rf"{_NOT_A_NAME}\p{{Lu}}[\p{{Lu}}'-]*(?: {_NOT_A_NAME}\p{{Lu}}[\p{{Lu}}'-]*){{0,3}}"
+_SMALL = rf"{_NOT_A_NAME}\p{{Ll}}[\p{{L}}'-]*(?: {_NOT_A_NAME}\p{{Ll}}[\p{{L}}'-]*)?"
+_NAME = rf"(?:(?<=\bMY NAME IS ){_SHOUTED}|(?<=\b[Mm]y name is )(?:{_CAPITALISED}|{_SMALL}))"
+_STREET = r"(?i:street|st|avenue|ave|road|rd|lane|ln|boulevard|blvd|drive|dr|way|court|ct|place|pl)\b\.?"
+_CITY = rf"(?:{_SHOUTED}(?![\p{{L}}])|{_CAPITALISED}|{_SMALL})"
+
 # Personal-data patterns, one per redaction category.
 REDACTION_PATTERNS = {
-    "name": r"(?<=\b[Mm]y name is )\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)*",
-    "address": r"\b\d{1,6} (?:\p{Lu}[\p{L}'-]+ )+(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Boulevard|Blvd|Drive|Dr|Way|Court|Ct|Place|Pl)\b\.?(?:, \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)*)?",
+    "name": _NAME,
+    "address": rf"(?:(?<=\b(?i:i live at) )\d{{1,6}} (?:[\p{{L}}'-]+ ){{1,5}}|\b\d{{1,6}} (?:\p{{Lu}}[\p{{L}}'-]+ )+){_STREET}(?:, {_CITY})?",
     "phone": r"\(\d{3}\) ?\d{3}-\d{4}|\b\d{3}[-. ]\d{3}[-. ]\d{4}\b",
     "email": r"[\p{L}\p{Nd}._%+-]+@[\p{L}\p{Nd}-]+(?:\.[\p{L}\p{Nd}-]+)+",
 }
@@ -61,8 +71,8 @@ DEFAULT_REDACT = ["name", "address"]
 
 # Field patterns for extraction: the first capture group is the value.
 EXTRACTION_PATTERNS = {
-    "name": r"\b[Mm]y name is (\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)*)",
-    "city": r"\bI live at \d{1,6} [^,.]+, (\p{Lu}[\p{L}'-]*(?: \p{Lu}[\p{L}'-]*)*)",
+    "name": rf"({_NAME})",
+    "city": rf"\b(?i:i live at) \d{{1,6}} [^,.]+, ({_CITY})",
 }
 
 
@@ -158,10 +168,14 @@ def text_sentiment(notes: DataFrame) -> DataFrame:
     return scored.select("note_id", score.alias("sentiment_score"), label.alias("sentiment_label"))
 
 
+# Width of the hashed term counts: the model's size does not depend on the vocabulary.
+TERM_BUCKETS = 1 << 16
+
+
 def topic_pipeline() -> Pipeline:
     """Normalized text -> terms -> TF-IDF -> multinomial logistic regression, with label indexing."""
     tokenizer = RegexTokenizer(inputCol="__clean", outputCol="__tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True)
-    counts = CountVectorizer(inputCol="__tokens", outputCol="__tf", minDF=2.0)
+    counts = HashingTF(inputCol="__tokens", outputCol="__tf", numFeatures=TERM_BUCKETS)
     idf = IDF(inputCol="__tf", outputCol="__features")
     lr = LogisticRegression(featuresCol="__features", labelCol="__label", family="multinomial", regParam=0.01, maxIter=100)
     return Pipeline(stages=[tokenizer, counts, idf, lr])
@@ -207,21 +221,36 @@ def topic_accuracy(model: PipelineModel, notes: DataFrame) -> DataFrame:
     ).select("accuracy", "n_held_out", F.try_divide(F.lit(majority).cast("double"), F.col("n_held_out")).alias("majority_share"))
 
 
-def condition_topic(condition: str) -> str:
-    """The topic whose description shares the most words with a stated condition."""
+NEGATIONS = {"not", "no", "never", "without", "doesn", "didn", "isn", "wasn", "don", "nothing"}
+
+
+def condition_topic(condition: str) -> tuple[str, bool]:
+    """The topic that a stated condition names, and whether the condition denies it.
+
+    Raises an error for a condition that names none of the topics, or several
+    equally: the topic model cannot judge it.
+    """
     import regex
 
     words = set(regex.findall(TERM_PATTERN, condition.lower()))
-    best = max(TOPICS, key=lambda t: (len(words & set(TOPIC_DESCRIPTIONS[t].split())), -TOPICS.index(t)))
-    return best
+    shared = {t: len(words & set(TOPIC_DESCRIPTIONS[t].split())) for t in TOPICS}
+    best = [t for t in TOPICS if shared[t] == max(shared.values())]
+    if len(best) != 1:
+        raise ValueError(f"no single topic of {TOPICS} fits the condition {condition!r}")
+    return best[0], bool(words & NEGATIONS)
 
 
 def text_filter(model: PipelineModel, notes: DataFrame, condition: str = DEFAULT_CONDITION, threshold: float = 0.5) -> DataFrame:
-    """Notes for which the condition holds: the topic it names gets probability at least ``threshold``."""
-    topic = condition_topic(condition)
+    """Notes for which the condition holds with probability at least ``threshold``.
+
+    The condition must name one of the topics or deny it ("does not report a lost item").
+    """
+    topic, denied = condition_topic(condition)
     scored = classify_topics(model, notes)
     idx = F.array_position(F.col("__labels"), F.lit(topic)).cast("int")
     prob = F.element_at(F.col("__p"), idx)
+    if denied:
+        prob = 1 - prob
     kept = scored.select("note_id", prob.alias("match_probability")).filter(F.col("match_probability") >= threshold)
     return kept.join(notes.select("note_id", "note_text"), "note_id").select(
         "note_id", "note_text", F.lit(condition).alias("condition"), "match_probability"

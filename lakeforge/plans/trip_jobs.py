@@ -41,11 +41,11 @@ def purged_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_trips_first_run(spark: SparkSession, source_dir: str, ws: Workspace, loaded_at: _dt.datetime) -> DataFrame:
     """Run the silver trip insert once into an empty silver table and return the table."""
-    path = ws.path("silver_trips")
-    empty = spark.createDataFrame([], _silver_trip_schema(spark, source_dir))
-    inserts = silver.silver_trip_inserts(empty, purged_bronze(spark, source_dir), loaded_at)
-    silver.append_silver_trips(inserts, path)
-    return spark.read.parquet(path).select(*silver.SILVER_TRIP_COLUMNS, "adm_loaded_at")
+    path, schema = ws.path("silver_trips"), _silver_trip_schema(spark, source_dir)
+    # Nothing is stored yet, so every valid trip is new. Read with the schema: a delivery may hold no valid trip.
+    valid = silver.valid_silver_rows(purged_bronze(spark, source_dir))
+    silver.append_silver_trips(valid.withColumn("adm_loaded_at", ntz_literal(loaded_at)), path)
+    return spark.read.schema(schema).parquet(path).select(*silver.SILVER_TRIP_COLUMNS, "adm_loaded_at")
 
 
 def _silver_trip_schema(spark: SparkSession, source_dir: str):

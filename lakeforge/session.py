@@ -15,6 +15,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # A JSON object that repeats a key is valid.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -62,19 +64,23 @@ def local_session(app_name: str = "lakeforge", cores: int = 8, shuffle_partition
 def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs write to: the cluster's ``spark.checkpoint.dir``.
 
+    Spark adds a folder of its own for each application below it; jobs use the
+    named folder itself, so that models and metrics outlive the application.
     On a cluster this setting must name shared storage. Only a local-mode
     session without the setting gets a fresh private folder, so that tests and
     laptops work without configuration.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running lakeforge jobs")
         root = tempfile.mkdtemp(prefix="lakeforge-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    return root.rstrip("/")
 
 
 def table_path(source_dir: str, name: str) -> str:

@@ -41,6 +41,8 @@ TRIP_FILE_PATTERN = r"trips/.*[.]parquet"
 PURGE_BEFORE = "2025-01-01 00:00:00"
 # Most delivered files one micro-batch takes when a backlog is loaded.
 FILES_PER_BATCH = 1000
+# A file source forgets files older than this against the newest one; late files must still load.
+FILE_AGE_LIMIT = "36500d"
 
 
 def trip_file_schema(epoch_timestamps: bool = False) -> StructType:
@@ -96,6 +98,7 @@ def stream_trip_files(
         spark.readStream.schema(trip_file_schema(epoch_timestamps))
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
+        .option("maxFileAge", FILE_AGE_LIMIT)
     )
     if files_per_batch:
         # A backlog of files is split into bounded micro-batches instead of one huge one.

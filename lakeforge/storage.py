@@ -48,10 +48,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under a temporary name and rename it, so that it is never seen half written.
+
+    A file that is already there stays: these files mark finished work.
+    """
     fs, jpath = filesystem(spark, path)
-    out = fs.create(jpath, True)
+    partial = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{uuid.uuid4().hex}.partial")
+    out = fs.create(partial, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not (fs.exists(jpath) or fs.rename(partial, jpath)):
+        raise OSError(f"cannot write {path}")
+    if fs.exists(partial):
+        fs.delete(partial, False)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
@@ -158,6 +167,18 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return df.sparkSession.read.parquet(path)
 
 
+#: Rows that one hash bucket of a table is meant to hold.
+BUCKET_ROWS = 50_000
+
+
+def bucket_count(spark: SparkSession, path: str, expected_rows: int | None = None) -> int:
+    """Number of hash buckets of the table at ``path``: set when it is first opened, and kept with it."""
+    kept = f"{path.rstrip('/')}/buckets"
+    if not path_exists(spark, kept):
+        write_text_file(spark, kept, str(64 if expected_rows is None else max(1, -(-expected_rows // BUCKET_ROWS))))
+    return int(read_text_file(spark, kept))
+
+
 class PartitionedTable:
     """A table split into partitions that are replaced independently.
 
@@ -181,7 +202,8 @@ class PartitionedTable:
         return f"{self.path}/parts/{self.KEY}={part}"
 
     def committed(self) -> dict[str, dict]:
-        """Latest commit record of every partition."""
+        """Latest record of every partition from a finished batch; an unfinished one is not seen in part."""
+        done = {int(c) for c in list_children(self.spark, f"{self.path}/batches") if c.isdigit()}
         out = {}
         for child in list_children(self.spark, f"{self.path}/parts"):
             if not child.startswith(f"{self.KEY}="):
@@ -190,9 +212,11 @@ class PartitionedTable:
             versions = sorted(
                 int(v[1:]) for v in list_children(self.spark, f"{self.path}/parts/{child}") if v.startswith("v") and v[1:].isdigit()
             )
-            if versions:
-                record = read_text_file(self.spark, f"{self.path}/parts/{child}/v{versions[-1]:08d}")
-                out[part] = json.loads(record)
+            for version in reversed(versions):
+                record = json.loads(read_text_file(self.spark, f"{self.path}/parts/{child}/v{version:08d}"))
+                if record["epoch"] in done:
+                    out[part] = record
+                    break
         return out
 
     def batch_done(self, epoch: int) -> bool:

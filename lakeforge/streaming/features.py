@@ -14,8 +14,8 @@ from lakeforge.plans.features import (
     recompute_from,
     replace_feature_rows,
 )
-from lakeforge.sources.trips import FILES_PER_BATCH
-from lakeforge.storage import PartitionedTable
+from lakeforge.sources.trips import FILE_AGE_LIMIT, FILES_PER_BATCH
+from lakeforge.storage import PartitionedTable, bucket_count
 
 SALES_SCHEMA = (
     "sale_date date, product_id string, product_name string, category string, store_id string, "
@@ -24,16 +24,15 @@ SALES_SCHEMA = (
 REFRESH = "1 day"
 
 
-BUCKETS = 64
+def feature_tables(
+    spark: SparkSession, series_path: str, features_path: str, expected_rows: int | None = None
+) -> tuple[PartitionedTable, PartitionedTable]:
+    """The reduced series and their features, in equal hash buckets: a series and its features live in one.
 
-
-def series_bucket():
-    """Hash bucket of a product-store series; a series and its features live in one bucket."""
-    return F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(BUCKETS))
-
-
-def feature_tables(spark: SparkSession, series_path: str, features_path: str) -> tuple[PartitionedTable, PartitionedTable]:
-    return PartitionedTable(spark, series_path, series_bucket()), PartitionedTable(spark, features_path, series_bucket())
+    ``expected_rows`` sizes the buckets when the tables are first opened.
+    """
+    bucket = F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(bucket_count(spark, series_path, expected_rows)))
+    return PartitionedTable(spark, series_path, bucket), PartitionedTable(spark, features_path, bucket)
 
 
 def _schemas(spark: SparkSession):
@@ -79,7 +78,7 @@ def run_feature_stream(
 
     ``files_per_batch`` caps how many new files one micro-batch takes.
     """
-    reader = spark.readStream.schema(SALES_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(SALES_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", FILE_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     sales = reader.parquet(landing)

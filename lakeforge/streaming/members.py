@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.changes import apply_changes
 from lakeforge.plans.members import MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
-from lakeforge.sources.trips import FILES_PER_BATCH
-from lakeforge.storage import PartitionedTable
+from lakeforge.sources.trips import FILE_AGE_LIMIT, FILES_PER_BATCH
+from lakeforge.storage import PartitionedTable, bucket_count
 
 CHANGE_SCHEMA = (
     "change_seq bigint, batch_id int, action string, is_update boolean, customer_id bigint, first_name string, "
@@ -19,41 +19,53 @@ MEMBER_SCHEMA = (
     "customer_id bigint, first_name string, last_name string, email string, city string, signup_date date, "
     "is_active boolean, updated_at timestamp_ntz"
 )
-BUCKETS = 64
 
+def member_table(spark: SparkSession, path: str, expected_rows: int | None = None) -> PartitionedTable:
+    """The silver member table in hash buckets of the key, so a batch rewrites only the buckets it touches.
+
+    ``expected_rows`` sizes the buckets when the table is first opened.
+    """
+    return PartitionedTable(spark, path, F.pmod(F.xxhash64(MEMBER_KEY), F.lit(bucket_count(spark, path, expected_rows))))
 
-def member_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The silver member table in hash buckets of the key, so a batch rewrites only the buckets it touches."""
-    return PartitionedTable(spark, path, F.pmod(F.xxhash64(MEMBER_KEY), F.lit(BUCKETS)))
+
+def _beside(target: PartitionedTable, name: str) -> PartitionedTable:
+    """A table that is kept beside the target, in the same buckets."""
+    return PartitionedTable(target.spark, f"{target.path}-{name}", target.key)
 
 
 def start_target(target: PartitionedTable, initial: DataFrame) -> None:
-    """Write the initial member table as batch 0 of the stream's target."""
+    """Write the initial member table as batch 0 of the stream's target, and keep it for rebuilding."""
     if not target.batch_done(0):
         rows = initial.select(*MEMBER_COLUMNS)
-        target.write(rows, 0, target.partitions_of(rows), meta={"high_water_seq": None})
+        parts = target.partitions_of(rows)
+        _beside(target, "initial").write(rows, 0, parts)
+        target.write(rows, 0, parts)
 
 
 def apply_batch(target: PartitionedTable, batch: DataFrame, epoch_id: int) -> bool:
     """Apply one micro-batch of change records to ``target``; returns whether anything was written.
 
-    Idempotent: a micro-batch already marked done (re-delivered after a
-    failure between write and checkpoint commit) is skipped, and records at
-    or below the applied high-water sequence (a replayed batch) are ignored.
-    A batch with nothing new writes nothing. Only the key buckets holding
-    changed keys are rewritten.
+    All records seen so far are kept in the target's buckets. The members of a
+    touched bucket are rebuilt from their initial rows and all its records, so
+    neither the order of files nor the way a delivery is cut into micro-batches
+    matters. Records that were seen before are ignored; a batch without new
+    ones writes nothing. A micro-batch that stopped midway is finished when it
+    is delivered again.
     """
     epoch = epoch_id + 1
     if target.batch_done(epoch):
         return False
-    high = target.last_batch().get("high_water_seq")
-    fresh = batch if high is None else batch.filter(F.col("change_seq") > F.lit(high))
-    newest = fresh.agg(F.max("change_seq")).collect()[0][0]
-    if newest is None:
-        return False
-    touched = target.partitions_of(fresh)
-    state = apply_changes(target.read(MEMBER_SCHEMA, touched), fresh, MEMBER_KEY, MEMBER_VALUES)
-    target.write(state, epoch, touched, meta={"high_water_seq": int(newest)})
+    seen, batch = _beside(target, "changes"), batch.dropDuplicates(["change_seq"])
+    touched = seen.partitions_of(batch)
+    if not seen.batch_done(epoch):
+        known = seen.read(CHANGE_SCHEMA, touched).select("change_seq")
+        fresh = batch.join(known, "change_seq", "left_anti").select(*batch.columns)
+        touched = seen.partitions_of(fresh)
+        if not touched:
+            return False
+        seen.write(seen.read(CHANGE_SCHEMA, touched).unionByName(fresh), epoch, touched)
+    initial = _beside(target, "initial").read(MEMBER_SCHEMA, touched)
+    target.write(apply_changes(initial, seen.read(CHANGE_SCHEMA, touched), MEMBER_KEY, MEMBER_VALUES), epoch, touched)
     return True
 
 
@@ -62,10 +74,9 @@ def run_change_stream(
 ) -> DataFrame:
     """Consume every change file present under ``landing`` that the checkpoint has not seen, then stop.
 
-    A backlog is taken oldest files first, ``files_per_batch`` at a time, so
-    change sets apply in the order they were delivered.
+    A backlog is taken oldest files first, ``files_per_batch`` at a time.
     """
-    reader = spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", FILE_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     changes = reader.parquet(landing)

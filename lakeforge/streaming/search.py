@@ -10,8 +10,8 @@ from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.plans.documents import chunk_markdown, doc_chunks
 from lakeforge.plans.search import INDEX_COLUMNS, build_index
 from lakeforge.sources.files import current_versions
-from lakeforge.sources.trips import FILES_PER_BATCH
-from lakeforge.storage import PartitionedTable
+from lakeforge.sources.trips import FILE_AGE_LIMIT, FILES_PER_BATCH
+from lakeforge.storage import PartitionedTable, bucket_count
 
 DOC_FILE_SCHEMA = "relative_path string, modified_at timestamp_ntz, size_bytes bigint, content binary"
 VERSION_SCHEMA = "relative_path string, modified_at timestamp_ntz"
@@ -19,16 +19,15 @@ INDEX_SCHEMA = "term string, relative_path string, chunk_index int, tf int, chun
 REFRESH = "1 hour"
 
 
-BUCKETS = 64
+def index_tables(
+    spark: SparkSession, versions_path: str, index_path: str, expected_rows: int | None = None
+) -> tuple[PartitionedTable, PartitionedTable]:
+    """Document versions and postings, in equal hash buckets: a path's versions and postings live in one.
 
-
-def path_bucket():
-    """Hash bucket of a document path; a path's versions and postings live in one bucket."""
-    return F.pmod(F.xxhash64("relative_path"), F.lit(BUCKETS))
-
-
-def index_tables(spark: SparkSession, versions_path: str, index_path: str) -> tuple[PartitionedTable, PartitionedTable]:
-    return PartitionedTable(spark, versions_path, path_bucket()), PartitionedTable(spark, index_path, path_bucket())
+    ``expected_rows`` sizes the buckets when the tables are first opened.
+    """
+    bucket = F.pmod(F.xxhash64("relative_path"), F.lit(bucket_count(spark, versions_path, expected_rows)))
+    return PartitionedTable(spark, versions_path, bucket), PartitionedTable(spark, index_path, bucket)
 
 
 def refresh_index_batch(versions: PartitionedTable, index: PartitionedTable, batch: DataFrame, epoch_id: int) -> bool:
@@ -68,7 +67,7 @@ def run_index_stream(
     files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame | StreamingQuery:
     """Consume new document-version files under ``landing``; hourly refresh when ``continuous``."""
-    reader = spark.readStream.schema(DOC_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(DOC_FILE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", FILE_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     docs = reader.parquet(landing)

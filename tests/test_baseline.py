@@ -2,31 +2,40 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
-from lakeforge.plans.baseline import SEASON_MONTHS, estimate_factors, seasonal_baseline
+from lakeforge.plans.baseline import estimate_factors, seasonal_baseline
 
+MONTHS = {m: 1 + m / 20 for m in range(1, 13)}
+PROMOTED = {dt.date(2025, 2, 4), dt.date(2025, 5, 13), dt.date(2025, 9, 20)}
 
-def test_recovers_factors(spark):
-    # Made-up sales: base 100 and 40, holiday x1.4, summer x1.15, winter x0.85, weekend x1.3, promotion x2.
-    season = {m: f for f, ms in ((1.4, SEASON_MONTHS["holiday"]), (1.15, SEASON_MONTHS["summer"]), (0.85, SEASON_MONTHS["winter"])) for m in ms}
-    promo_days = {dt.date(2025, 11, 25), dt.date(2025, 11, 26), dt.date(2025, 12, 26)}
-    rows = []
-    day = dt.date(2025, 1, 1)
-    while day <= dt.date(2025, 12, 31):
-        for product, base in (("P1", 100.0), ("P2", 40.0)):
-            if day == dt.date(2025, 3, 5) and product == "P2":
+
+def made_up_sales():
+    """Two series over a year, one sold on promotion days only, and one promoted on a day of its own."""
+    rows, day = [], dt.date(2025, 1, 1)
+    while day.year == 2025:
+        usual = MONTHS[day.month] * (1.7 if day.weekday() >= 5 else 1.0)
+        for product, base in (("P1", 300.0), ("P2", 70.0)):
+            promoted = day in PROMOTED or (product == "P1" and day == dt.date(2025, 6, 3))
+            if product == "P2" and day == dt.date(2025, 3, 5):
                 continue  # a missing day
-            units = base * season.get(day.month, 1.0) * (1.3 if day.weekday() >= 5 else 1.0) * (2.0 if day in promo_days else 1.0)
-            rows.append((day, product, "S1", int(round(units * 1000)), int(day in promo_days)))
+            rows.append((day, product, "S1", round(base * usual * (2.5 if promoted else 1.0) * 1000), int(promoted)))
+        if day in PROMOTED:
+            rows.append((day, "P3", "S1", 5000, 1))
         day += dt.timedelta(days=1)
-    series = spark.createDataFrame(rows, "sale_date date, product_id string, store_id string, units_sold long, is_promo int")
-    base, seasons, scalar = estimate_factors(series)
-    f = scalar
-    assert abs(f["weekend_factor"] - 1.3) < 1e-3 and abs(f["promo_factor"] - 2.0) < 1e-3
-    s = {r["season"]: r["season_factor"] for r in seasons.collect()}
-    assert abs(s["holiday"] - 1.4) < 1e-3 and abs(s["winter"] - 0.85) < 1e-3 and abs(s["base"] - 1.0) < 1e-3
-    grid = seasonal_baseline(series)
-    assert grid.count() == 2 * 365
-    missing = grid.filter((F.col("product_id") == "P2") & (F.col("sale_date") == F.lit("2025-03-05").cast("date"))).collect()[0]
-    assert abs(missing["expected_units"] - 40000.0) < 1
+    return rows
+
+
+def test_recovers_factors_and_keeps_every_series(spark):
+    series = spark.createDataFrame(made_up_sales(), "sale_date date, product_id string, store_id string, units_sold long, is_promo int")
+    _, months, factors = estimate_factors(series)
+    assert factors == pytest.approx({"weekend_factor": 1.7, "promo_factor": 2.5}, rel=1e-3)
+    found = {r.month: r.month_factor for r in months.collect()}
+    assert {m: f / found[1] for m, f in found.items()} == pytest.approx({m: f / MONTHS[1] for m, f in MONTHS.items()}, rel=1e-3)
+
+    grid = {(r.product_id, r.sale_date): r for r in seasonal_baseline(series).collect()}
+    assert len(grid) == 2 * 365 + (max(PROMOTED) - min(PROMOTED)).days + 1
+    assert grid["P2", dt.date(2025, 3, 5)].expected_units == pytest.approx(70_000 * MONTHS[3], rel=1e-3)
+    assert grid["P3", dt.date(2025, 3, 5)].expected_units > 0
+    own_day = dt.date(2025, 6, 3)
+    assert (grid["P1", own_day].is_promo, grid["P2", own_day].is_promo, grid["P3", own_day].is_promo) == (1, 0, 1)
