@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.literals import ntz_literal
@@ -121,3 +121,36 @@ def changes_up_to(changes: DataFrame, as_of, time_col: str = "changed_at") -> Da
     if isinstance(as_of, _dt.datetime):
         as_of = ntz_literal(as_of)
     return changes.filter(F.col(time_col) <= as_of)
+
+
+def version_history(
+    target: DataFrame,
+    changes: DataFrame,
+    key: str,
+    value_cols: Sequence[str],
+    seq: str = "change_seq",
+    at: str = "changed_at",
+) -> DataFrame:
+    """Every version of every row with its period of validity: ``key, version, values, valid_from, valid_to``.
+
+    The rows of ``target`` start a version without a beginning; so does each
+    record that inserts or overwrites a row. A version ends with the next record
+    that overwrites or deletes the row. Whether a row is there before a record
+    follows from the record before it, so one sorted pass per key is enough.
+    """
+    kind = F.when(F.col("action") == "INSERT", F.when(F.col("is_update"), "update").otherwise("insert")).when(
+        (F.col("action") == "DELETE") & ~F.col("is_update"), "delete"
+    )
+    records = distinct_changes(changes, seq).select(key, F.col(seq).alias("__seq"), kind.alias("__kind"), F.col(at).alias("valid_from"), *value_cols)
+    first = target.select(
+        key, F.lit(None).cast("bigint").alias("__seq"), F.lit("start").alias("__kind"), F.lit(None).cast("timestamp_ntz").alias("valid_from"), *value_cols
+    )
+    order = Window.partitionBy(key).orderBy(F.col("__seq").asc_nulls_first())
+    there = F.coalesce(F.lag("__kind").over(order) != "delete", F.lit(False))
+    events = first.unionByName(records.filter("__kind is not null")).withColumn("__there", there)
+    events = events.filter(
+        F.col("__kind").isin("start", "update") | ((F.col("__kind") == "insert") & ~F.col("__there")) | ((F.col("__kind") == "delete") & F.col("__there"))
+    )
+    starts = (F.col("__kind") != "delete").cast("int")
+    versions = events.withColumn("valid_to", F.lead("valid_from").over(order)).withColumn("version", F.sum(starts).over(order).cast("int"))
+    return versions.filter("__kind <> 'delete'").select(key, "version", *value_cols, "valid_from", "valid_to")

@@ -226,6 +226,15 @@ def run_compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return mine.select("model_name", "params", "mae_mean", "mae_std")
 
 
+def run_model_metrics_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every recorded comparison of the models with its run time; the first one runs if there is none."""
+    prepare(spark)
+    metrics = f"{ModelRegistry(spark).root}/{MODEL_NAME}/{training_signature(spark, source_dir)}/metrics"
+    if not path_exists(spark, f"{metrics}/_SUCCESS"):
+        run_compare_models(spark, source_dir)
+    return spark.read.parquet(metrics).select(F.col("run_at").alias("run_time"), "model_name", "params", "mae_mean", "mae_std")
+
+
 def run_batch_forecast(spark: SparkSession, source_dir: str, forecast_date: _dt.date = DEFAULT_FORECAST_DATE) -> DataFrame:
     """Load the latest registered model for this input (training one if none exists yet), score every
     pair for the date and replace that date's forecasts."""

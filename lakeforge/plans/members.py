@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.literals import ntz_literal
-from lakeforge.operators.changes import apply_changes, change_feed, changes_up_to, distinct_changes
+from lakeforge.operators.changes import apply_changes, change_feed, changes_up_to, distinct_changes, version_history
 from lakeforge.operators.conform import ColumnSpec, conform
 from lakeforge.operators.merge import assign_sequence, delete_where, update_where
 from lakeforge.session import prepare
@@ -129,6 +129,17 @@ def run_member_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return change_log(read_table(spark, source_dir, "member_changes"))
 
 
+def run_member_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every member with its period of validity, in a table of its own."""
+    prepare(spark)
+    history = version_history(
+        read_table(spark, source_dir, "members"), read_table(spark, source_dir, "member_changes"), MEMBER_KEY, MEMBER_VALUES
+    )
+    table = Workspace(spark, "member_history").table("member_history")
+    table.commit(history)
+    return table.read()
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 MEMBER_CHANGE_LOG_SQL = """

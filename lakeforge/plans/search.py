@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.text import terms
 from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.plans.documents import chunk_markdown, doc_chunks
+from lakeforge.plans.text import batch_complete
 from lakeforge.session import prepare
 from lakeforge.sources.tables import read_table
 from lakeforge.storage import Workspace
@@ -82,18 +83,71 @@ def search_topk(queries: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFra
     )
 
 
-def run_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Index the chunk table; the index is written as a table."""
-    prepare(spark)
+def with_text(results: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Search results with the text, URL and language of their chunks."""
+    return results.join(chunks, ["relative_path", "chunk_index"]).select(
+        "query_id", "rank", "relative_path", "chunk_index", "score", "chunk", "file_url", "language"
+    )
+
+
+def answer_prompts(queries: DataFrame, results: DataFrame) -> DataFrame:
+    """``query_id, sources, prompt``: each query with its passages in rank order; no prompt without results."""
+    passages = results.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "file_url", "chunk"))).alias("p"))
+    found = queries.select("query_id", "query_text").join(passages, "query_id", "left")
+    text = F.concat(
+        F.lit("Answer the question from the passages below.\nQuestion: "),
+        F.col("query_text"),
+        F.lit("\nPassages:\n"),
+        F.array_join(F.col("p.chunk"), "\n\n"),
+    )
+    return found.select("query_id", F.coalesce(F.col("p.file_url"), F.array().cast("array<string>")).alias("sources"), text.alias("prompt"))
+
+
+def first_passage_model():
+    """A small deterministic stand-in model: answers with the best passage."""
+    return lambda prompt: prompt.partition("\nPassages:\n")[2].partition("\n\n")[0]
+
+
+def search_answers(queries: DataFrame, results: DataFrame, model_factory=first_passage_model) -> DataFrame:
+    """Answers of a caller's text model: ``query_id, sources, prompt, answer, error``.
+
+    The model is called once per query that has results; a failed call keeps its
+    error and leaves the other rows alone.
+    """
+    prompts = answer_prompts(queries, results)
+    answers = batch_complete(prompts.filter("prompt is not null"), model_factory, key_col="query_id")
+    return prompts.join(answers.select("query_id", F.col("completion").alias("answer"), "error"), "query_id", "left")
+
+
+def build_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write and return the chunk table and its index."""
     ws = Workspace(spark, "search_index")
     chunks = ws.table("doc_chunks")
     chunks.commit(doc_chunks(chunk_markdown(read_table(spark, source_dir, "doc_files"))))
     index = ws.table("search_index")
     index.commit(build_index(chunks.read()))
-    return index.read()
+    return chunks.read(), index.read()
+
+
+def run_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Index the chunk table; the index is written as a table."""
+    prepare(spark)
+    return build_tables(spark, source_dir)[1]
 
 
 def run_search_topk(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     index = run_search_index(spark, source_dir)
     return search_topk(read_table(spark, source_dir, "search_queries"), index)
+
+
+def run_search_topk_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best chunks of every query with their text and URL."""
+    prepare(spark)
+    chunks, index = build_tables(spark, source_dir)
+    return with_text(search_topk(read_table(spark, source_dir, "search_queries"), index), chunks)
+
+
+def run_search_answers(spark: SparkSession, source_dir: str, model_factory=first_passage_model) -> DataFrame:
+    """Answer every query from its best chunks with a text model."""
+    return search_answers(read_table(spark, source_dir, "search_queries"), run_search_topk_text(spark, source_dir), model_factory)
