@@ -12,6 +12,8 @@ over. This operator sorts contexts of a few sampled places instead:
 3. The different surroundings of one span come together, and their strings at
    each distance from the span are sorted and compared with their neighbours. All
    repeated strings there contain the span, so they cover one stretch of bytes.
+4. A common line can stand in very many different surroundings. Those do not come
+   together: the strings themselves are counted, which deals them over all tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +37,12 @@ LENGTH, SPAN = 200, 24
 #: Distances from the span that are compared at a time.
 COLUMNS = 32
 
+#: Different surroundings of one span that are compared in one place; strings of more are counted.
+TOGETHER = 1000
+
+#: Before strings are counted, the parts that so many neighbouring strings share are.
+NEIGHBOURS = 16
+
 
 def surroundings(at: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of what surrounds the spans at ``at``, inside their texts."""
@@ -73,7 +81,7 @@ def name_spans(texts: DataFrame) -> DataFrame:
 
 
 def read_contexts(texts: DataFrame) -> DataFrame:
-    """The bytes around the wanted places (``places``: span and start) of each text."""
+    """The bytes around the wanted places (``places``: span, start and whether its surroundings are many) of each text."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,14 +91,27 @@ def read_contexts(texts: DataFrame) -> DataFrame:
                 for place in places.as_py():
                     at = place["start"]
                     begin = max(0, at - LENGTH)
-                    rows.append((place["span"], key.as_py(), at, at - begin, data[begin : at + LENGTH]))
-            columns = zip(*rows) if rows else ((),) * 5
-            kinds = [pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary()]
+                    rows.append((place["span"], place["many"], key.as_py(), at, at - begin, data[begin : at + LENGTH]))
+            columns = zip(*rows) if rows else ((),) * 6
+            kinds = [pa.int64(), pa.bool_(), pa.binary(), pa.int32(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["span", "text_key", "start", "before", "context"]
+                [pa.array(c, k) for c, k in zip(columns, kinds)], ["span", "many", "text_key", "start", "before", "context"]
             )
 
-    return texts.select("text_key", "text", "places").mapInArrow(read, "span long, text_key binary, start int, before int, context binary")
+    schema = "span long, many boolean, text_key binary, start int, before int, context binary"
+    return texts.select("text_key", "text", "places").mapInArrow(read, schema)
+
+
+def context_strings(
+    contexts: list[bytes], before: np.ndarray, distance: np.ndarray, length: int, hasher: SpanHasher
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings of ``length`` that start ``distance`` bytes before a span: context, distance and hash of each that fits."""
+    sizes = np.array([len(c) for c in contexts])
+    base = np.cumsum(sizes) - sizes
+    values = BYTE_VALUES[np.frombuffer(b"".join(contexts), np.uint8)]
+    row, column = np.nonzero((distance <= before[:, None]) & (before[:, None] - distance + length <= sizes[:, None]))
+    begin = base[row] + before[row] - distance[column]
+    return row, distance[column], mix(hasher.spans(values, begin, begin + length) + distance[column].astype(U64))
 
 
 def repeated_reach(contexts: list[bytes], before: np.ndarray, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -99,21 +120,15 @@ def repeated_reach(contexts: list[bytes], before: np.ndarray, hasher: SpanHasher
     Strings are compared at equal distance from the span only, so one that two
     surroundings of the same text share is not taken for two.
     """
-    sizes = np.array([len(c) for c in contexts])
-    base = np.cumsum(sizes) - sizes
-    values = BYTE_VALUES[np.frombuffer(b"".join(contexts), np.uint8)]
     ahead, behind = np.zeros(len(contexts), np.int64), np.zeros(len(contexts), np.int64)
     for lo in range(0, LENGTH - SPAN + 1, COLUMNS):
-        distance = np.arange(lo, min(lo + COLUMNS, LENGTH - SPAN + 1))
-        fits = (distance <= before[:, None]) & (before[:, None] - distance + LENGTH <= sizes[:, None])
-        row, column = np.nonzero(fits)
-        begin = base[row] + before[row] - distance[column]
-        keys = mix(hasher.spans(values, begin, begin + LENGTH) + distance[column].astype(U64))
+        distances = np.arange(lo, min(lo + COLUMNS, LENGTH - SPAN + 1))
+        row, distance, keys = context_strings(contexts, before, distances, LENGTH, hasher)
         order = np.argsort(keys, kind="stable")
         same = keys[order][1:] == keys[order][:-1]
         repeated = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])] if len(order) else order
-        np.maximum.at(ahead, row[repeated], distance[column[repeated]])
-        np.maximum.at(behind, row[repeated], LENGTH - distance[column[repeated]])
+        np.maximum.at(ahead, row[repeated], distance[repeated])
+        np.maximum.at(behind, row[repeated], LENGTH - distance[repeated])
     return ahead, behind
 
 
@@ -141,6 +156,47 @@ def compare_contexts(contexts: DataFrame) -> DataFrame:
     return dealt.mapInArrow(compare, "text_key binary, first long, last long")
 
 
+def recurring_strings(contexts: DataFrame, step: int, length: int, seen: str) -> DataFrame:
+    """``place, distance``: strings at every ``step``-th distance from a span that another context of the span has too.
+
+    Needs ``place`` (a number per context), ``span``, ``before`` and ``context``.
+    ``seen`` is a new path for the hashes that occur more than once.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, distances = SpanHasher(BASES[1]), np.arange(0, LENGTH - SPAN + 1, step)
+        for whole in batches:
+            for lo in range(0, whole.num_rows, TOGETHER):
+                batch = whole.slice(lo, TOGETHER)
+                row, distance, keys = context_strings(batch.column(3).to_pylist(), batch.column(2).to_numpy(), distances, length, hasher)
+                rows = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(distance.astype(np.int32)), pa.array(keys.view(np.int64))],
+                    ["place", "span", "distance", "string"],
+                )
+
+    strings = contexts.select("place", "span", "before", "context").mapInArrow(name, "place long, span long, distance int, string long")
+    twice = write_parquet(strings.groupBy("span", "string").count().filter("count > 1").select("span", "string"), seen)
+    return strings.join(twice, ["span", "string"]).select("place", "distance")
+
+
+def count_strings(contexts: DataFrame, place: Workspace) -> DataFrame:
+    """``text_key, first, last`` as from :func:`compare_contexts`, for spans with any number of different surroundings.
+
+    Neighbouring strings share all but a few bytes, and where that part does not
+    recur, none of them does. Contexts without such a part are left out first.
+    """
+    contexts = write_parquet(contexts.withColumn("place", F.monotonically_increasing_id()), place.path("common-contexts"))
+    hopeful = recurring_strings(contexts, NEIGHBOURS, LENGTH - NEIGHBOURS + 1, place.path("common-parts")).select("place").distinct()
+    found = recurring_strings(contexts.join(hopeful, "place"), 1, LENGTH, place.path("common-strings"))
+    reach = found.groupBy("place").agg(F.max("distance").alias("ahead"), F.min("distance").alias("least"))
+    return contexts.join(reach, "place").select(
+        "text_key",
+        (F.col("start") - F.col("ahead")).cast("long").alias("first"),
+        (F.col("start") - F.col("least") + LENGTH).cast("long").alias("last"),
+    )
+
+
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 
@@ -187,6 +243,8 @@ def remove_repeated_bytes(docs: DataFrame, with_bytes: bool = True) -> DataFrame
     spans = name_spans(keyed)
     spot = F.xxhash64("text_key", "start")
     recurring = spans.groupBy("span").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).filter("a <> b").select("span")
+    # Written first, here and below, so that Spark can split the join at a common span or text.
+    recurring = write_parquet(recurring, place.path("recurring"))
     met = write_parquet(spans.join(recurring, "span"), place.path("met"))
 
     here = F.struct("text_key", "start")
@@ -196,16 +254,19 @@ def remove_repeated_bytes(docs: DataFrame, with_bytes: bool = True) -> DataFrame
     whole = met.join(variants.filter("repeats").select("span", "around", "around_more"), ["span", "around", "around_more"])
     whole = whole.select("text_key", "start").distinct()
 
-    several = variants.groupBy("span").count().filter("count > 1").select("span")
-    wanted = variants.join(several, "span").select("one.text_key", F.struct("span", "one.start").alias("place"))
+    several = variants.groupBy("span").count().filter("count > 1").select("span", (F.col("count") > TOGETHER).alias("many"))
+    several = write_parquet(several, place.path("several"))
+    wanted = variants.join(several, "span").select("one.text_key", F.struct("span", "one.start", "many").alias("place"))
     wanted = wanted.groupBy("text_key").agg(F.collect_list("place").alias("places"))
     texts = keyed.select("text_key", "text").join(wanted, "text_key").dropDuplicates(["text_key"])
-    partly = compare_contexts(read_contexts(texts))
+    contexts = write_parquet(read_contexts(texts), place.path("contexts"))
+    partly = compare_contexts(contexts.filter("not many")).unionByName(count_strings(contexts.filter("many"), place))
 
     # Equal surroundings are clipped to the text when it is cut.
     reach = whole.select("text_key", (F.col("start") - LENGTH).cast("long").alias("first"), (F.col("start") + LENGTH).cast("long").alias("last"))
     stretches = reach.unionByName(partly).groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
     side = copies.join(stretches, "text_key", "left").select("text_key", "stretches", (F.col("copies") > 1).alias("has_copies"))
+    side = write_parquet(side, place.path("stretches"))
     return cut_bytes(keyed.join(side, "text_key"), with_bytes)
 
 

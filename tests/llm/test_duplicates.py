@@ -4,12 +4,14 @@ import collections
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
+from lakeforge.llm import repeated_bytes
 from lakeforge.llm.near_duplicates import choose_bands, keep_one_per_class, similarity_classes
 from lakeforge.llm.repeated_bytes import remove_repeated_bytes
 from lakeforge.llm.repeated_phrases import remove_repeats
-from tests.llm.corpus import SCHEMA, documents
+from tests.llm.corpus import SCHEMA, documents, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -98,6 +100,28 @@ def test_a_string_that_overlaps_itself_repeats(spark):
     assert {r.doc_id: r.n_removed for r in remove_repeated_bytes(docs).collect()} == {1: 300, 2: 201, 3: 0}
 
 
+def test_a_common_line_does_not_gather_its_surroundings(spark, monkeypatch):
+    """Made-up pages share a line of 150 or 230 bytes, each with other text around it."""
+    draw = np.random.default_rng(6)
+    short, long = (" ".join(words(draw, 80))[:n].encode().decode("utf-8", "ignore") for n in (150, 230))
+    texts = [f"{' '.join(words(draw, 60))}{long if k % 3 else short}{' '.join(words(draw, 60))}" for k in range(90)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    wanted = {r.doc_id: (r.n_removed, r.kept_sha256) for r in remove_repeated_bytes(docs).collect()}
+    assert all((wanted[k][0] >= len(long.encode())) == (k % 3 > 0) for k in range(90))
+
+    sizes = spark.sparkContext.accumulator(0)
+    compare = repeated_bytes.repeated_reach
+
+    def bounded(contexts, *rest):
+        sizes.add(len(contexts) > 20)
+        return compare(contexts, *rest)
+
+    monkeypatch.setattr(repeated_bytes, "TOGETHER", 20)
+    monkeypatch.setattr(repeated_bytes, "repeated_reach", bounded)
+    assert {r.doc_id: (r.n_removed, r.kept_sha256) for r in remove_repeated_bytes(docs).collect()} == wanted
+    assert sizes.value == 0
+
+
 @pytest.mark.parametrize("operator", [similarity_classes, remove_repeats, remove_repeated_bytes, keep_one_per_class])
 def test_no_documents_and_odd_ids(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
