@@ -9,8 +9,9 @@ distance.
 A fingerprint keeps a byte from each of 128 steps. Each of its places draws its
 steps beforehand as the records of a random sequence, and holds the last one
 before the text ended; that is a uniform sample of the walk for every length, and
-texts of different lengths still sample mostly the same steps. Documents are
-found by bands of these places and verified on all of them.
+texts of different lengths still sample mostly the same steps. Documents that
+agree in a band of these places meet there and are compared with each other on all
+of them. Most meet by chance, so a bit of each place is compared first.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.components import connected_components
+from lakeforge.llm.hashing import U64, mix
 from lakeforge.llm.tables import read_documents
 from lakeforge.storage import Workspace, write_parquet
 
@@ -39,6 +41,9 @@ WALK_CHARACTERS = 8_000_000
 #: Places per band, and the share of places that must agree.
 BAND_PLACES, LIKENESS = 4, 0.8
 
+#: A bucket is split so that a block holds about so many fingerprints.
+BLOCK_PRINTS = 2048
+
 
 class EditWalk:
     """The shared walk and the steps that each place of a fingerprint samples."""
@@ -198,39 +203,135 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     return done.unionByName(ends.select("doc_id", "text", "next_text").mapInArrow(finish, RESULT))
 
 
+def band_rows(nodes: DataFrame, band_places: int) -> DataFrame:
+    """``bucket, node, low, high``: a row for each band of each fingerprint, with one bit of each of its places."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.random.default_rng(5).integers(0, 2, 256, np.uint8)
+        place, bands = np.arange(PLACES, dtype=U64) * U64(256), PLACES // band_places
+        for batch in batches:
+            prints = print_rows(batch.column(1))
+            sketch = np.packbits(bits[prints], axis=1).view(np.int64)
+            marks = mix(prints + place + U64(1))[:, : bands * band_places]
+            buckets = mix(marks.reshape(len(prints), bands, band_places).sum(2)).view(np.int64)
+            rows = np.repeat(np.arange(len(prints)), bands)
+            columns = [pa.array(buckets.ravel()), batch.column(0).take(pa.array(rows)), pa.array(sketch[rows, 0]), pa.array(sketch[rows, 1])]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "node", "low", "high"])
+
+    return nodes.select("node", "print").mapInArrow(cut, "bucket long, node long, low long, high long")
+
+
+def print_rows(column: pa.Array) -> np.ndarray:
+    """Binary fingerprints as the rows of a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PLACES)
+
+
+def deal_buckets(members: DataFrame, path: str) -> DataFrame:
+    """Members sorted by ``block``, in which all that share a ``bucket`` meet.
+
+    A large bucket is split, and each pair of its parts is a block of its own.
+    ``path`` is new and takes the list of large buckets.
+    """
+    large = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_PRINTS).cast("int").alias("parts")).filter("parts > 1")
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: part != F.col("own"))
+    pair = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    placed = (
+        members.join(write_parquet(large, path), "bucket", "left")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(others)))
+        .withColumn("block", F.when(F.col("parts").isNull(), F.col("bucket")).otherwise(pair))
+    )
+    return placed.select("block", *members.columns).repartition("block").sortWithinPartitions("block")
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Table]]:
+    """Tables of many whole blocks each, with the block of every row (the first column)."""
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        blocks = batch.column(0).to_numpy()
+        begin = int(np.searchsorted(blocks, blocks[-1]))
+        if kept and (begin or kept[-1].column(0)[0].as_py() != blocks[0]):
+            table = pa.Table.from_batches([*kept, batch.slice(0, begin)]).combine_chunks()
+            yield table.column(0).to_numpy(), table
+            kept = []
+        elif begin:
+            yield blocks[:begin], pa.Table.from_batches([batch.slice(0, begin)])
+        kept.append(batch.slice(begin))
+    if kept:
+        table = pa.Table.from_batches(kept).combine_chunks()
+        yield table.column(0).to_numpy(), table
+
+
+def may_be_alike(blocks: np.ndarray, sketches: np.ndarray, least: float) -> np.ndarray:
+    """Which rows have another one in their block that may reach the likeness.
+
+    Equal places have equal bits, so no pair that reaches it differs in more bits
+    than it may in places.
+    """
+    found, at, step = np.zeros(len(blocks), bool), np.arange(len(blocks)), 0
+    while len(at):
+        step += 1
+        at = at[at + step < len(blocks)]
+        at = at[blocks[at] == blocks[at + step]]
+        differ = np.bitwise_count(sketches[at] ^ sketches[at + step]).sum(1)
+        near = at[differ <= PLACES * (1 - least) + 1e-9]
+        found[near] = found[near + step] = True
+    return found
+
+
+def alike_rows(prints: np.ndarray, least: float) -> np.ndarray:
+    """First member of each row's group, where links are the pairs that reach the likeness."""
+    lead, left = np.arange(len(prints)), np.arange(len(prints))
+    while len(left):
+        first, left = left[0], left[1:]
+        reached = [first]
+        while reached and len(left):
+            near = likeness(prints[left], prints[reached.pop()]) >= least
+            lead[left[near]] = first
+            reached += left[near].tolist()
+            left = left[~near]
+    return lead
+
+
 def similar_groups(prints: DataFrame, least: float = LIKENESS, band_places: int = BAND_PLACES) -> DataFrame:
-    """Groups of documents whose fingerprints are alike, by banding and verification.
+    """The same rows with ``group_id``, the smallest ``doc_id`` of all documents with a fingerprint like theirs.
 
-    Needs ``doc_id`` and ``fingerprint``. Equal fingerprints are one node. In
-    each band's bucket every fingerprint is verified, on all places, against the
-    bucket's smallest one, so a bucket costs as many comparisons as it has
-    members; groups are what these links connect over all bands. Returns
-    ``doc_id`` and ``group_id``, the smallest ``doc_id`` of the group.
+    Needs ``doc_id`` and ``fingerprint``. Equal fingerprints are one node. All
+    different fingerprints of a band's bucket are compared with each other; groups
+    are what the pairs that reach the likeness connect over all bands.
     """
     place = Workspace(prints.sparkSession, "edit-groups")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    width = 2 * band_places
-    bands = F.array(*[F.substring("fingerprint", 1 + k * width, width) for k in range(PLACES // band_places)])
-    spots = nodes.select("fingerprint", F.posexplode(bands).alias("band", "bucket"))
-    leads = spots.groupBy("band", "bucket").agg(F.min("fingerprint").alias("lead"), F.count("*").alias("members")).filter("members > 1")
-    pairs = spots.join(leads, ["band", "bucket"]).filter("fingerprint <> lead").select("fingerprint", "lead").distinct()
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (
-                np.frombuffer(bytes.fromhex("".join(batch.column(k).to_pylist())), np.uint8).reshape(-1, PLACES) for k in (0, 1)
-            )
-            yield batch.filter(pa.array(likeness(left, right) >= least))
-
-    links = pairs.mapInArrow(verify, "fingerprint string, lead string")
-    groups = connected_components(links.select(F.col("fingerprint").alias("a"), F.col("lead").alias("b")), place)
-    placed = nodes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    nodes = nodes.select(F.monotonically_increasing_id().alias("node"), F.unhex("fingerprint").alias("print"), "first_id")
+    nodes = write_parquet(nodes, place.path("nodes"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks, table in whole_blocks(batches):
+            sketches = np.stack([table.column(k).to_numpy() for k in ("low", "high")], 1).view(U64)
+            chosen = table.select(["bucket", "node"]).filter(pa.array(may_be_alike(blocks, sketches, least)))
+            yield from chosen.to_batches()
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks, table in whole_blocks(batches):
+            matrix, node = print_rows(table.column("print")), table.column("node").to_numpy()
+            borders = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            lead = np.concatenate([a + alike_rows(matrix[a:b], least) for a, b in zip(borders, borders[1:])])
+            linked = np.flatnonzero(lead != np.arange(len(lead)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[lead[linked]])], ["a", "b"])
+
+    met = deal_buckets(band_rows(nodes, band_places), place.path("large-buckets")).mapInArrow(choose, "bucket long, node long")
+    met = write_parquet(met.distinct(), place.path("met")).join(nodes.select("node", "print"), "node")
+    links = deal_buckets(met, place.path("large-groups")).mapInArrow(link, "a long, b long").distinct()
+    groups = connected_components(links, place)
+    placed = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    return prints.select("doc_id", "fingerprint").join(placed.join(smallest, "component"), "fingerprint").select("doc_id", "group_id")
+    placed = placed.join(smallest, "component").select(F.lower(F.hex("print")).alias("fingerprint"), "group_id")
+    return prints.join(write_parquet(placed, place.path("groups")), "fingerprint").select(*prints.columns, "group_id")
 
 
 def run_edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprint every document and compare it with a half rewritten text and with the next document."""
-    return compare_with_next(read_documents(spark, source_dir))
+    """Fingerprint every document, compare it with a half rewritten text and the next document, and group similar ones."""
+    return similar_groups(compare_with_next(read_documents(spark, source_dir)))

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lakeforge.llm import edit_fingerprints
 from lakeforge.llm.contamination import benchmark_leaks, common_in_order
 from lakeforge.llm.edit_fingerprints import EditWalk, compare_with_next, halfway_edit, likeness, similar_groups
 from lakeforge.llm.lattice import likelihoods
@@ -120,6 +121,32 @@ def test_fingerprints_of_edited_and_following_texts(spark):
     assert compare_with_next(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [2048, 3])
+def test_groups_do_not_depend_on_what_else_is_in_a_bucket(spark, monkeypatch, block):
+    """Made-up fingerprints: two are alike, and an unlike, smaller one is in every bucket that they share."""
+    monkeypatch.setattr(edit_fingerprints, "BLOCK_PRINTS", block)
+    draw = np.random.default_rng(3)
+    one = draw.integers(1, 200, 128, np.uint8)
+    other, smaller = one.copy(), one.copy()
+    other[0:100:4] += 1
+    smaller[:100] = 0
+    crowd = draw.integers(200, 256, (12, 128), np.uint8)
+    crowd[:, 100:] = one[100:]
+    prints = [(k, p.tobytes().hex()) for k, p in enumerate([smaller, *crowd, one, other, one])]
+    found = similar_groups(spark.createDataFrame([*prints, (None, prints[0][1])], "doc_id long, fingerprint string")).collect()
+    assert sorted((r.doc_id, r.group_id) for r in found if r.doc_id is not None) == [*((k, k) for k in range(13)), (13, 13), (14, 13), (15, 13)]
+    assert [r.group_id for r in found if r.doc_id is None] == [0]
+
+
+def test_every_document_gets_its_group(spark, sf0001):
+    found = edit_fingerprints.run_edit_fingerprints(spark, sf0001).collect()
+    prints = np.array([list(bytes.fromhex(r.fingerprint)) for r in found])
+    group = {r.doc_id: r.group_id for r in found}
+    assert len(found) == spark.read.parquet(f"{sf0001}/documents.parquet").count()
+    for k, row in enumerate(found):
+        assert all(group[found[j].doc_id] == row.group_id for j in np.flatnonzero((prints == prints[k]).mean(1) >= 0.9))
+
+
 def test_fewer_edits_leave_more_of_a_fingerprint():
     draw = np.random.default_rng(9)
     text = list(" ".join(words(draw, 300)))
