@@ -177,3 +177,18 @@ def test_benchmark_items_are_found_also_when_reworded(spark):
     benchmark = spark.createDataFrame([*enumerate(items), (7, None), (8, "too short")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()} == {(3, 0), (9, 1)}
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0 and benchmark_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    """Made-up items of few words, at the end of a text, and in a script without blanks."""
+    draw = np.random.default_rng(12)
+    texts = [" ".join(words(draw, 200)) for _ in range(60)]
+    items = [" ".join(words(draw, n)) for n in (3, 7, 8, 10, 13)] + ["水往低处流，人往高处走。", "山高月小水落石出"]
+    for k, item in enumerate(items[:5]):
+        texts[k] += f" {item}"
+    texts[5], texts[6] = f"古人说{items[5]}大家都知道", f"他写道{items[6]}然后离开"
+    texts[7] += f" {' '.join(reversed(items[1].split()))}"
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(k, k) for k in range(7)}
