@@ -49,6 +49,15 @@ def terms(c) -> Column:
     return F.regexp_extract_all(F.lower(F.translate(_col(c), "İΣ", "iσ")), F.lit(TERM_PATTERN), 0)
 
 
+def word_stems(c) -> Column:
+    """The distinct words of a text without common endings, so that 'refunds' and 'refunded' agree.
+
+    Terms with digits are no words. An ending is cut only if three letters are left.
+    """
+    words = F.filter(terms(c), lambda w: ~w.rlike(r"\p{Nd}"))
+    return F.array_distinct(F.transform(words, lambda w: F.regexp_replace(w, "^(.{3,}?)(?:ing|ed|es|s|e)$", "$1")))
+
+
 def file_url(root: str, relative_path) -> Column:
     """A plain URI for a staged file: root, '/', relative path."""
     return F.concat(F.lit(root.rstrip("/")), F.lit("/"), _col(relative_path))
