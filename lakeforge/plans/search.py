@@ -1,11 +1,17 @@
 """Keyword search over document chunks: an inverted index and BM25 top-k retrieval.
 
+The index is stored by term: postings lie in folders that a term's hash names, and
+the counts that BM25 needs are stored beside them. A search reads the folders of
+its own terms only.
+
 BM25 follows Robertson and Zaragoza (2009) with k1 = 1.2 and b = 0.75.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.text import terms
@@ -14,12 +20,16 @@ from lakeforge.plans.documents import chunk_markdown, doc_chunks
 from lakeforge.plans.text import batch_complete
 from lakeforge.session import prepare
 from lakeforge.sources.tables import read_table
-from lakeforge.storage import Workspace
+from lakeforge.storage import Workspace, write_parquet
 
 K1 = 1.2
 B = 0.75
 TOP_K = 10
 INDEX_COLUMNS = ["term", "relative_path", "chunk_index", "tf", "chunk_terms", "language"]
+INDEX_SCHEMA = "term string, relative_path string, chunk_index int, tf int, chunk_terms int, language string"
+
+#: Folders of an index by term: at least so many, and one for so many chunks. A folder has at most so many files.
+LEAST_PARTS, CHUNKS_PER_PART, FILES_PER_PART = 8, 20_000, 16
 
 
 def build_index(chunks: DataFrame) -> DataFrame:
@@ -45,7 +55,43 @@ def index_statistics(index: DataFrame) -> DataFrame:
     return chunks.agg(F.count("*").alias("n_chunks"), F.avg("chunk_terms").alias("avg_terms"))
 
 
-def search_topk(queries: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFrame:
+@dataclass
+class TermIndex:
+    """An index stored by term: ``postings`` and ``terms`` (how many chunks hold each) share their folders."""
+
+    postings: DataFrame
+    terms: DataFrame
+    totals: DataFrame
+    parts: int
+
+    def part_of(self, term) -> Column:
+        return F.pmod(F.xxhash64(term), F.lit(self.parts)).cast("int")
+
+    def reading(self, parts: list[int]) -> tuple[DataFrame, DataFrame]:
+        """Postings and term counts of the given folders only."""
+        return tuple(table.filter(F.col("term_part").isin(parts)).drop("term_part") for table in (self.postings, self.terms))
+
+
+def write_term_index(chunks: DataFrame, place: Workspace, parts: int | None = None) -> TermIndex:
+    """Index a chunk table and write it by term, in ``parts`` folders (by default as many as its size needs).
+
+    A frequent term's postings are split over several files by their document.
+    """
+    spark = chunks.sparkSession
+    parts = parts or max(LEAST_PARTS, chunks.count() // CHUNKS_PER_PART)
+    index = TermIndex(None, None, None, parts)
+    rows = build_index(chunks).withColumn("term_part", index.part_of("term"))
+    spread = rows.repartition("term_part", F.pmod(F.xxhash64("relative_path"), F.lit(FILES_PER_PART)))
+    spread.sortWithinPartitions("term_part", "term").write.partitionBy("term_part").parquet(place.path("postings"))
+    index.postings = spark.read.schema(f"{INDEX_SCHEMA}, term_part int").parquet(place.path("postings"))
+    counts = index.postings.groupBy("term_part", "term").agg(F.count("*").alias("n_t"))
+    counts.repartition("term_part").write.partitionBy("term_part").parquet(place.path("terms"))
+    index.terms = spark.read.schema("term string, n_t long, term_part int").parquet(place.path("terms"))
+    index.totals = write_parquet(index_statistics(index.postings), place.path("totals"))
+    return index
+
+
+def search_topk(queries: DataFrame, index: TermIndex, k: int = TOP_K) -> DataFrame:
     """Best ``k`` chunks per query by BM25, among chunks of the query's language.
 
     Queries with the same terms and language are scored once and share the
@@ -59,18 +105,16 @@ def search_topk(queries: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFra
     distinct_q = q.select("qkey", "language", "qterms").dropDuplicates(["qkey"])
     qterms = distinct_q.select("qkey", F.col("language").alias("qlanguage"), F.explode("qterms").alias("term"))
 
-    stats = index_statistics(index).collect()[0]
-    n_chunks, avg_terms = stats["n_chunks"], stats["avg_terms"]
-    if not n_chunks:
-        return queries.sparkSession.createDataFrame([], "query_id bigint, rank int, relative_path string, chunk_index int, score double")
-    df_t = index.groupBy("term").agg(F.count("*").alias("n_t"))
-    idf = df_t.select(
+    n_chunks, avg_terms = index.totals.first()
+    # At most as many numbers as the index has folders.
+    postings, counts = index.reading([r[0] for r in qterms.select(index.part_of("term")).distinct().collect()])
+    idf = counts.select(
         "term",
         F.log(1 + (F.lit(n_chunks) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5)).alias("idf"),
         F.lit(avg_terms).cast("double").alias("avg_terms"),
     )
     wanted = broadcast_if_small(qterms.join(idf, "term"))
-    matched = index.join(wanted, (index["term"] == wanted["term"]) & (index["language"] == wanted["qlanguage"]))
+    matched = postings.join(wanted, (postings["term"] == wanted["term"]) & (postings["language"] == wanted["qlanguage"]))
     tf = F.col("tf")
     norm = tf + K1 * (1 - B + B * F.col("chunk_terms") / F.col("avg_terms"))
     contrib = F.col("idf") * tf * (K1 + 1) / norm
@@ -119,26 +163,23 @@ def search_answers(queries: DataFrame, results: DataFrame, model_factory=first_p
     return prompts.join(answers.select("query_id", F.col("completion").alias("answer"), "error"), "query_id", "left")
 
 
-def build_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def build_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, TermIndex]:
     """Write and return the chunk table and its index."""
     ws = Workspace(spark, "search_index")
     chunks = ws.table("doc_chunks")
     chunks.commit(doc_chunks(chunk_markdown(read_table(spark, source_dir, "doc_files"))))
-    index = ws.table("search_index")
-    index.commit(build_index(chunks.read()))
-    return chunks.read(), index.read()
+    return chunks.read(), write_term_index(chunks.read(), ws)
 
 
 def run_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Index the chunk table; the index is written as a table."""
     prepare(spark)
-    return build_tables(spark, source_dir)[1]
+    return build_tables(spark, source_dir)[1].postings.select(*INDEX_COLUMNS)
 
 
 def run_search_topk(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
-    index = run_search_index(spark, source_dir)
-    return search_topk(read_table(spark, source_dir, "search_queries"), index)
+    return search_topk(read_table(spark, source_dir, "search_queries"), build_tables(spark, source_dir)[1])
 
 
 def run_search_topk_text(spark: SparkSession, source_dir: str) -> DataFrame:

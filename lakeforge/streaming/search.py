@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeforge.operators.joins import broadcast_if_small
 from lakeforge.plans.documents import chunk_markdown, doc_chunks
-from lakeforge.plans.search import INDEX_COLUMNS, build_index
+from lakeforge.plans.search import INDEX_COLUMNS, INDEX_SCHEMA, build_index
 from lakeforge.sources.files import current_versions
 from lakeforge.sources.trips import FILE_AGE_LIMIT, FILES_PER_BATCH
 from lakeforge.storage import PartitionedTable, bucket_count
 
 DOC_FILE_SCHEMA = "relative_path string, modified_at timestamp_ntz, size_bytes bigint, content binary"
 VERSION_SCHEMA = "relative_path string, modified_at timestamp_ntz"
-INDEX_SCHEMA = "term string, relative_path string, chunk_index int, tf int, chunk_terms int, language string"
 REFRESH = "1 hour"
 
 

@@ -5,7 +5,8 @@ import re
 
 from lakeforge.functions.html_text import html_to_text
 from lakeforge.plans.documents import chunk_sections, doc_chunks, markdown_sections
-from lakeforge.plans.search import build_index, search_topk
+from lakeforge.plans.search import search_topk, write_term_index
+from lakeforge.storage import Workspace
 
 
 def python_chunks(path, text, size=2000, overlap=300):
@@ -76,8 +77,8 @@ def test_bm25_matches_direct_computation(spark):
         [("a", 0, "Cedar cedar pine", "English"), ("b", 0, "pine oak", "English"), ("c", 0, "cedar", "German"), ("d", 0, "!!!", "English")],
         "relative_path string, chunk_index int, chunk string, language string",
     )
-    index = build_index(chunks)
-    assert {(r["term"], r["relative_path"]): r["tf"] for r in index.collect()}[("cedar", "a")] == 2
+    index = write_term_index(chunks, Workspace(spark, "search-test"))
+    assert {(r["term"], r["relative_path"]): r["tf"] for r in index.postings.collect()}[("cedar", "a")] == 2
     queries = spark.createDataFrame(
         [(1, "CEDAR, pine", "English"), (2, "pine cedar", "English"), (3, "nothing", "English"), (4, "cedar", None)],
         "query_id long, query_text string, language string",
@@ -101,6 +102,25 @@ def test_bm25_matches_direct_computation(spark):
     assert not any(k[0] in (3, 4) for k in got)
 
 
+def test_a_search_reads_only_the_folders_of_its_terms(spark, tmp_path):
+    """All other folders are overwritten with bytes that no reader accepts."""
+    texts = [(f"d{k}", k, f"common word{k % 40} word{k % 7}", "English") for k in range(200)]
+    chunks = spark.createDataFrame(texts, "relative_path string, chunk_index int, chunk string, language string")
+    index = write_term_index(chunks, Workspace(spark, "search-test", root=str(tmp_path)), parts=16)
+    queries = spark.createDataFrame([(1, "word3 word11", "English"), (2, "absent", "English")], "query_id long, query_text string, language string")
+    before = search_topk(queries, index).collect()
+    used = {r[0] for r in spark.createDataFrame([("word3",), ("word11",), ("absent",)], "t string").select(index.part_of("t")).collect()}
+    spoilt = 0
+    for path in tmp_path.rglob("term_part=*/*.parquet"):
+        if int(path.parent.name.split("=")[1]) not in used:
+            path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+            path.write_bytes(b"spoilt")
+            spoilt += 1
+    assert spoilt > 10 and len(before) == 10
+    spark.catalog.clearCache()
+    assert search_topk(queries, index).collect() == before
+
+
 def _files(spark, rows):
     return spark.createDataFrame(rows, "relative_path string, modified_at timestamp_ntz, size_bytes long, content binary")
 
