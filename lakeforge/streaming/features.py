@@ -16,6 +16,7 @@ from lakeforge.plans.features import (
 )
 from lakeforge.sources.trips import FILE_AGE_LIMIT, FILES_PER_BATCH
 from lakeforge.storage import PartitionedTable, bucket_count
+from lakeforge.streaming.numbering import BatchNumbers
 
 SALES_SCHEMA = (
     "sale_date date, product_id string, product_name string, category string, store_id string, "
@@ -82,8 +83,9 @@ def run_feature_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     sales = reader.parquet(landing)
+    number = BatchNumbers(checkpoint, series, features)
     writer = sales.writeStream.foreachBatch(
-        lambda df, epoch: refresh_features_batch(series, features, df, epoch)
+        lambda df, epoch: refresh_features_batch(series, features, df, number(epoch))
     ).option("checkpointLocation", checkpoint)
     if continuous:
         return writer.trigger(processingTime=REFRESH).start()

@@ -9,6 +9,7 @@ from lakeforge.operators.changes import apply_changes
 from lakeforge.plans.members import MEMBER_COLUMNS, MEMBER_KEY, MEMBER_VALUES
 from lakeforge.sources.trips import FILE_AGE_LIMIT, FILES_PER_BATCH
 from lakeforge.storage import PartitionedTable, bucket_count
+from lakeforge.streaming.numbering import BatchNumbers
 
 CHANGE_SCHEMA = (
     "change_seq bigint, batch_id int, action string, is_update boolean, customer_id bigint, first_name string, "
@@ -64,11 +65,26 @@ def apply_batch(target: PartitionedTable, batch: DataFrame, epoch_id: int) -> bo
         if not touched:
             return False
         seen.write(seen.read(CHANGE_SCHEMA, touched).unionByName(fresh), epoch, touched)
-    initial = _beside(target, "initial").read(MEMBER_SCHEMA, touched)
-    target.write(apply_changes(initial, seen.read(CHANGE_SCHEMA, touched), MEMBER_KEY, MEMBER_VALUES), epoch, touched)
+    rebuild(target, epoch, touched)
     return True
 
 
+def rebuild(target: PartitionedTable, epoch: int, parts: list[str]) -> None:
+    """Write the given buckets anew from their initial rows and all records seen so far."""
+    initial, seen = _beside(target, "initial"), _beside(target, "changes")
+    target.write(apply_changes(initial.read(MEMBER_SCHEMA, parts), seen.read(CHANGE_SCHEMA, parts), MEMBER_KEY, MEMBER_VALUES), epoch, parts)
+
+
+def finish_batches(target: PartitionedTable) -> None:
+    """Apply the last batch if its records were kept but not applied before the stream stopped.
+
+    Otherwise a new checkpoint, which delivers all records again, would take them for applied.
+    """
+    last = _beside(target, "changes").last_batch()
+    if last and not target.batch_done(last["epoch"]):
+        rebuild(target, last["epoch"], last["parts"])
+
+
 def run_change_stream(
     spark: SparkSession, landing: str, target: PartitionedTable, checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
@@ -76,12 +92,14 @@ def run_change_stream(
 
     A backlog is taken oldest files first, ``files_per_batch`` at a time.
     """
+    finish_batches(target)
+    number = BatchNumbers(checkpoint, target, _beside(target, "changes"))
     reader = spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", FILE_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     changes = reader.parquet(landing)
     query = (
-        changes.writeStream.foreachBatch(lambda df, epoch: apply_batch(target, df, epoch))
+        changes.writeStream.foreachBatch(lambda df, epoch: apply_batch(target, df, number(epoch)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -12,6 +12,7 @@ from lakeforge.plans.search import INDEX_COLUMNS, INDEX_SCHEMA, build_index
 from lakeforge.sources.files import current_versions
 from lakeforge.sources.trips import FILE_AGE_LIMIT, FILES_PER_BATCH
 from lakeforge.storage import PartitionedTable, bucket_count
+from lakeforge.streaming.numbering import BatchNumbers
 
 DOC_FILE_SCHEMA = "relative_path string, modified_at timestamp_ntz, size_bytes bigint, content binary"
 VERSION_SCHEMA = "relative_path string, modified_at timestamp_ntz"
@@ -70,8 +71,9 @@ def run_index_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     docs = reader.parquet(landing)
+    number = BatchNumbers(checkpoint, versions, index)
     writer = docs.writeStream.foreachBatch(
-        lambda df, epoch: refresh_index_batch(versions, index, df, epoch)
+        lambda df, epoch: refresh_index_batch(versions, index, df, number(epoch))
     ).option("checkpointLocation", checkpoint)
     if continuous:
         return writer.trigger(processingTime=REFRESH).start()

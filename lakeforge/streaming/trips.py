@@ -10,6 +10,7 @@ from lakeforge.operators.merge import pick_per_key
 from lakeforge.plans.silver import SILVER_TRIP_COLUMNS, TRIP_KEY, deduplicate_trips
 from lakeforge.sources.trips import FILES_PER_BATCH, TRIP_FILE_PATTERN, purge_early_pickups, stream_trip_files
 from lakeforge.storage import PartitionedTable
+from lakeforge.streaming.numbering import BatchNumbers
 
 FRESHNESS = "60 minutes"
 
@@ -58,7 +59,8 @@ def run_trip_stream(
     """
     stream = stream_trip_files(spark, landing, pattern, files_per_batch=files_per_batch)
     schema = deduplicate_trips(spark.createDataFrame([], stream.schema)).schema
-    writer = stream.writeStream.foreachBatch(lambda df, epoch: refresh_batch(table, df, epoch, schema)).option(
+    number = BatchNumbers(checkpoint, table)
+    writer = stream.writeStream.foreachBatch(lambda df, epoch: refresh_batch(table, df, number(epoch), schema)).option(
         "checkpointLocation", checkpoint
     )
     if continuous:
