@@ -11,6 +11,7 @@ a document in the table and decompresses that frame only.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeforge.llm.hashing import BASES, BYTE_VALUES, SpanHasher, text_slices
 from lakeforge.llm.tables import read_documents
 from lakeforge.llm.workers import worker_cache
 from lakeforge.storage import Workspace, write_parquet
@@ -34,8 +36,8 @@ HEADER = np.dtype([("magic", "<u4"), ("size", "<u4")])
 ENTRY = np.dtype([("packed", "<u4"), ("raw", "<u4"), ("checksum", "<u4")])
 FOOTER = np.dtype([("frames", "<u4"), ("flags", "u1"), ("magic", "<u4")])
 
-#: Distinct words whose ids a worker keeps between tasks.
-KEPT_WORDS = 600_000
+#: Distinct words whose ids a worker keeps between tasks, and places of their table as a power of two.
+KEPT_WORDS, TABLE_BITS = 2_000_000, 22
 
 MANIFEST = "part int, file string, documents long, tokens long"
 
@@ -51,24 +53,43 @@ def open_file(path: str, mode: str):
     return store.open_input_file(inner)
 
 
-class Places(dict):
-    """A number for each distinct word, given on first sight."""
+#: Kinds of bytes. Apostrophes may belong to a word, so they are neither letters nor punctuation here.
+OTHER, WORD, MARK, BLANK = range(4)
+KINDS = np.array([
+    BLANK if chr(b) in " \t\n\v\f\r" else OTHER if b <= 32 or b >= 127 or chr(b) == "'" else WORD if chr(b).isalnum() else MARK
+    for b in range(256)
+], np.int8)
 
-    def __init__(self):
-        self.new: list[str] = []
+#: White space beyond ASCII.
+WIDE_BLANK = re.compile(r"[^\S\x00-\x7F]")
 
-    def __missing__(self, word: str) -> int:
-        self[word] = place = len(self)
-        self.new.append(word)
-        return place
+
+def word_starts(data: np.ndarray, kind: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places at which a byte-level tokenizer always begins a new token, the beginnings of texts, and the end.
+
+    These are blanks, what follows a tab or line end, and the borders between letters or
+    digits and punctuation. Accented Latin letters count as letters; beside other
+    characters beyond ASCII, only white space separates.
+    """
+    letters = kind.copy()
+    accented = np.flatnonzero((data[1:] >= 0x80) & (data[1:] != 0x97) & (data[1:] != 0xB7) & (data[:-1] == 0xC3))
+    letters[accented] = letters[accented + 1] = WORD
+    before, after = letters[:-1], letters[1:]
+    begins = np.append(kind == BLANK, True)
+    begins[1:-1] |= (before == WORD) & (after == MARK) | (before == MARK) & (after == WORD) | (before == BLANK) & (data[:-1] != 32)
+    begins[offsets] = True
+    return np.flatnonzero(begins)
 
 
 class WordEncoder:
     """Encode texts with a tokenizer file, each distinct word once.
 
-    A byte-level tokenizer splits a text before every single blank that stands
-    between two other characters, so the pieces between such blanks can be
-    encoded apart. Texts with other runs of white space are encoded whole.
+    A byte-level tokenizer splits texts at places that :func:`word_starts` knows, and
+    the pieces between them can be encoded apart. Texts with white space beside white
+    space, or with a special token of the tokenizer, are encoded whole.
+
+    Words are told apart by two 64-bit hashes. One of them names a word's place in a
+    table; a word that finds another one there takes the place and is encoded again.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -76,11 +97,15 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.hashers = [SpanHasher(b) for b in BASES]
         self.forget()
 
     def forget(self) -> None:
-        self.places = Places()
-        self.ids, self.ends, self.whole = np.zeros(1 << 20, np.uint32), np.zeros(1, np.int64), np.zeros(0, bool)
+        self.table = np.full(1 << TABLE_BITS, -1, np.int32)
+        self.keys = np.zeros((2, 1 << 16), np.uint64)
+        self.ids, self.ends, self.whole = np.zeros(1 << 18, np.uint32), np.zeros(1 + (1 << 16), np.int64), np.zeros(1 << 16, bool)
+        self.known = 0
 
     def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids end to end, and how many each text has."""
@@ -88,38 +113,67 @@ class WordEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
-    def learn(self) -> None:
-        """Encode the words seen since the last call; mark those with white space beside a blank."""
-        words, self.places.new = self.places.new, []
+    def learn(self, words: list[str], keys: np.ndarray) -> np.ndarray:
+        """Encode new words and return their numbers; mark those with white space beyond ASCII."""
+        first, last = self.known, self.known + len(words)
+        if last > len(self.whole):
+            more = max(last, 2 * len(self.whole)) - len(self.whole)
+            self.keys, self.ends, self.whole = np.pad(self.keys, ((0, 0), (0, more))), np.pad(self.ends, (0, more)), np.pad(self.whole, (0, more))
         ids, lengths = self.ids_of(words)
-        begin = int(self.ends[-1])
+        begin = int(self.ends[first])
         if begin + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids[:begin], np.zeros(begin + 2 * len(ids), np.uint32)])
+            self.ids = np.pad(self.ids, (0, begin + 2 * len(ids)))
         self.ids[begin : begin + len(ids)] = ids
-        self.ends = np.concatenate([self.ends, begin + np.cumsum(lengths)])
-        whole = [w[-1:].isspace() or w[:1] == " " and w[1:2].isspace() or "\0" in w for w in words]
-        self.whole = np.concatenate([self.whole, np.array(whole, bool)])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.places) > KEPT_WORDS:
-            self.forget()
-        place = self.places.__getitem__
-        found = []
-        for text in texts:
-            # NUL marks the cuts; a text that has one itself is encoded whole.
-            pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else ["\0"]
-            found.append(np.fromiter(map(place, pieces), np.int64, len(pieces)))
-        if self.places.new:
-            self.learn()
-        out = []
-        for text, at in zip(texts, found):
-            if self.whole[at].any():
-                out.append(self.ids_of([text])[0])
-                continue
-            begin, length = self.ends[at], self.ends[at + 1] - self.ends[at]
-            last = np.cumsum(length)
-            out.append(self.ids[np.arange(last[-1]) + np.repeat(begin - last + length, length)])
-        return out
+        self.ends[first + 1 : last + 1] = begin + np.cumsum(lengths)
+        self.whole[first:last] = [not w.isascii() and WIDE_BLANK.search(w) is not None for w in words]
+        self.keys[:, first:last] = keys
+        self.known = last
+        numbers = np.arange(first, last, dtype=np.int32)
+        self.table[(keys[0] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = numbers
+        return numbers
+
+    def numbers(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each word, which is learnt if it is new."""
+        symbols = BYTE_VALUES[data]
+        keys = np.stack([h.spans(symbols, starts, ends) for h in self.hashers])
+        found = self.table[(keys[0] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
+        new = np.flatnonzero((found < 0) | (self.keys[0, found] != keys[0]) | (self.keys[1, found] != keys[1]))
+        if len(new):
+            order = new[np.lexsort(keys[:, new])]
+            differs = np.append(True, (keys[:, order[1:]] != keys[:, order[:-1]]).any(0))
+            each = order[differs]
+            words = [data[a:b].tobytes().decode() for a, b in zip(starts[each].tolist(), ends[each].tolist())]
+            found[order] = self.learn(words, keys[:, each])[np.cumsum(differs) - 1]
+        return found
+
+    def texts_to_keep_whole(self, data: np.ndarray, kind: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which texts have two white space characters in a row, or a special token."""
+        places = np.flatnonzero((kind[1:] == BLANK) & (kind[:-1] == BLANK)) + 1
+        places = places[~np.isin(places, offsets)]
+        whole, flat = np.zeros(len(offsets) - 1, bool), data.tobytes()
+        found = [m.start() for s in self.special for m in re.finditer(re.escape(s), flat)]
+        whole[np.searchsorted(offsets, np.concatenate([places, found]).astype(np.int64), "right") - 1] = True
+        return whole
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The token ids of each text; NULL counts as empty."""
+        for _, _, data, offsets in text_slices(texts):
+            if self.known > KEPT_WORDS:
+                self.forget()
+            kind = KINDS[data]
+            starts = word_starts(data, kind, offsets)
+            starts, ends, firsts = starts[:-1], starts[1:], np.searchsorted(starts, offsets)
+            numbers = self.numbers(data, starts, ends)
+            length = self.ends[numbers + 1] - self.ends[numbers]
+            before = np.concatenate([[0], np.cumsum(length)])
+            ids = self.ids[np.arange(before[-1]) + np.repeat(self.ends[numbers] - before[:-1], length)]
+            apart = self.texts_to_keep_whole(data, kind, offsets) | (np.diff(np.concatenate([[0], np.cumsum(self.whole[numbers])])[firsts]) > 0)
+            bounds = before[firsts]
+            for k in range(len(offsets) - 1):
+                if apart[k]:
+                    yield self.ids_of([data[offsets[k] : offsets[k + 1]].tobytes().decode()])[0]
+                else:
+                    yield ids[bounds[k] : bounds[k + 1]]
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int) -> DataFrame:
@@ -145,14 +199,12 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int)
         for batch in batches:
             out = out or open_file(path, "write")
             ids += [(i if i is not None else 0, i is not None) for i in batch.column(0).to_pylist()]
-            texts = batch.column(1)
-            for lo in range(0, len(texts), 500):
-                for coded in encoder.encode([t or "" for t in texts.slice(lo, 500).to_pylist()]):
-                    raw = np.append(coded, np.uint32(end_id)).astype("<u4").tobytes()
-                    frame = packer.compress(raw)
-                    out.write(frame)
-                    entries.append((len(frame), len(raw), xxhash.xxh64_intdigest(raw) & 0xFFFFFFFF))
-                    tokens += len(raw) // 4
+            for coded in encoder.encode(batch.column(1)):
+                raw = np.append(coded, np.uint32(end_id)).astype("<u4").tobytes()
+                frame = packer.compress(raw)
+                out.write(frame)
+                entries.append((len(frame), len(raw), xxhash.xxh64_intdigest(raw) & 0xFFFFFFFF))
+                tokens += len(raw) // 4
         if out is None:
             return
         named = np.array(ids, dtype=[("doc_id", "<i8"), ("known", "u1")]).tobytes()

@@ -4,10 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from lakeforge.llm.mixing import mix_sources, repeat_documents
-from lakeforge.llm.token_files import TokenFile, default_tokenizer, read_tokens, write_tokens
+from lakeforge.llm.token_files import TokenFile, WordEncoder, default_tokenizer, read_tokens, write_tokens
 from tests.llm.corpus import SCHEMA, documents
 
 
@@ -48,8 +50,6 @@ def test_mixture_meets_its_targets(spark):
 
 
 def test_token_files_round_trip(spark, tmp_path):
-    from tokenizers import Tokenizer
-
     rows = documents()
     manifest = write_tokens(spark.createDataFrame(rows, SCHEMA).repartition(4), default_tokenizer(), str(tmp_path / "tokens"), end_id=0)
     found = sorted(read_tokens(manifest).collect(), key=lambda r: r.doc_id)
@@ -61,6 +61,15 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(ids)
 
 
+def test_texts_of_odd_characters_are_encoded_as_usual():
+    """Random strings of letters, marks and white space, which are cut into words before they are encoded."""
+    plain, draw = Tokenizer.from_file(default_tokenizer()), np.random.default_rng(5)
+    pieces = [*"ab1.,'!\n\t  é×ñ😀\u0301\u00a0\u3000\0<|", "'s", "'ll", " a", "<|endoftext|>", "\r\n", "中文"]
+    texts = ["".join(draw.choice(pieces, draw.integers(0, 15))) for _ in range(20_000)]
+    found = WordEncoder(default_tokenizer()).encode(pa.array([None, *texts]))
+    assert all(ids.tolist() == plain.encode(t, add_special_tokens=False).ids for ids, t in zip(found, ["", *texts], strict=True))
+
+
 def test_one_document_is_read_alone_and_damage_is_noticed(spark, tmp_path):
     docs = spark.createDataFrame([(1, "first text"), (2, "second text"), (None, "no id")], "doc_id long, text string").coalesce(1)
     manifest = write_tokens(docs, default_tokenizer(), str(tmp_path / "tokens"), end_id=0)
