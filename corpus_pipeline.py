@@ -3,11 +3,16 @@
 Each stage takes a session, the documents that its predecessor kept and the folder
 of the other tables, and returns a table that is written before the next stage
 reads it. All but the last return documents with the columns they came with.
+
+Rows with a NULL id are judged like all others but never taken for near duplicates.
+Rows that share an id count as separate documents, unless they are equal. Every stage
+returns an empty table for an empty one; only the quality stage needs labelled documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeforge.llm import contamination, mixing, near_duplicates, quality, token_files
 from lakeforge.llm.tables import read_documents
@@ -25,9 +30,14 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the ``benchmark`` table."""
-    leaks = contamination.benchmark_leaks(docs, read_documents(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that hold no item of the ``benchmark`` table.
+
+    Each row is judged by its own text, also if its id is NULL or another row has it too.
+    """
+    row_key = F.xxhash64(docs["doc_id"], docs["text"])
+    leaks = contamination.benchmark_leaks(docs.select(row_key.alias("doc_id"), "text"), read_documents(spark, sf_dir, "benchmark"))
+    leaked = leaks.select("doc_id").distinct()
+    return docs.join(leaked, row_key == leaked["doc_id"], "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.operators.joins import broadcast_if_small
-
 
 def unique_failures(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-NULL values of ``column`` that occur more than once (one-row count)."""
@@ -26,11 +24,28 @@ def not_null_failures(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
 
 
-def relationship_failures(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows whose non-NULL ``column`` has no parent row (one-row count)."""
-    keys = broadcast_if_small(parent.select(F.col(parent_column).alias("__parent")).distinct())
-    orphans = child.filter(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("__parent"), "left_anti")
-    return orphans.agg(F.count("*").alias("failures"))
+def foreign_key_failures(child: DataFrame, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """``column_name, test, failures``: NULLs and values without a parent, for all of a table's foreign keys.
+
+    ``references`` lists each column with its parent table and the parent's key. The
+    child is read once: its values are counted per column before anything is joined.
+    """
+    spark = child.sparkSession
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c, _, _ in references])
+    counted = child.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+    parents = None
+    for column, parent, key in references:
+        keys = parent.select(F.lit(column).alias("column_name"), F.col(key).cast("string").alias("value"), F.lit(True).alias("known"))
+        parents = keys if parents is None else parents.unionByName(keys)
+    # A row per column keeps those of an empty table in the report.
+    columns = spark.createDataFrame([(c,) for c, _, _ in references], "column_name string")
+    matched = columns.join(counted.join(parents.distinct(), ["column_name", "value"], "left"), "column_name", "left")
+    failures = matched.groupBy("column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("not_null"),
+        F.sum(F.when(F.col("value").isNotNull() & F.col("known").isNull(), F.col("rows"))).alias("relationships"),
+    )
+    tests = F.array(*[F.struct(F.lit(t).alias("test"), F.coalesce(t, F.lit(0)).alias("failures")) for t in ("not_null", "relationships")])
+    return failures.select("column_name", F.inline(tests))
 
 
 def data_test_report(tests: Sequence[tuple[str, str, str, DataFrame]]) -> DataFrame:
@@ -47,7 +62,12 @@ def data_test_report(tests: Sequence[tuple[str, str, str, DataFrame]]) -> DataFr
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    return with_status(out)
+
+
+def with_status(failures: DataFrame) -> DataFrame:
+    """Whether each test passed: it has no failures."""
+    return failures.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def null_profile(df: DataFrame) -> DataFrame:

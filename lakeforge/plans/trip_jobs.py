@@ -427,17 +427,15 @@ def gold_data_tests(tables: dict[str, DataFrame]) -> DataFrame:
     ]:
         tests.append((model, key, "unique", quality.unique_failures(tables[model], key)))
         tests.append((model, key, "not_null", quality.not_null_failures(tables[model], key)))
-    fact = tables["fact_trip"]
-    for column, parent, parent_key in [
-        ("pickup_date_sk", "dim_date", "date_sk"),
-        ("pickup_location_sk", "dim_location", "location_sk"),
-        ("vendor_sk", "dim_vendor", "vendor_sk"),
-        ("rate_code_sk", "dim_rate_code", "rate_code_sk"),
-        ("payment_type_sk", "dim_payment_type", "payment_type_sk"),
-    ]:
-        tests.append(("fact_trip", column, "not_null", quality.not_null_failures(fact, column)))
-        tests.append(("fact_trip", column, "relationships", quality.relationship_failures(fact, column, tables[parent], parent_key)))
-    return quality.data_test_report(tests)
+    references = [
+        ("pickup_date_sk", tables["dim_date"], "date_sk"),
+        ("pickup_location_sk", tables["dim_location"], "location_sk"),
+        ("vendor_sk", tables["dim_vendor"], "vendor_sk"),
+        ("rate_code_sk", tables["dim_rate_code"], "rate_code_sk"),
+        ("payment_type_sk", tables["dim_payment_type"], "payment_type_sk"),
+    ]
+    fact_tests = quality.foreign_key_failures(tables["fact_trip"], references).withColumn("model", F.lit("fact_trip"))
+    return quality.data_test_report(tests).unionByName(quality.with_status(fact_tests))
 
 
 def run_gold_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
