@@ -8,14 +8,19 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from lakeforge.llm import edit_fingerprints
 from lakeforge.llm.contamination import benchmark_leaks, common_in_order
 from lakeforge.llm.edit_fingerprints import EditWalk, compare_with_next, halfway_edit, likeness, similar_groups
 from lakeforge.llm.lattice import likelihoods
+from lakeforge.llm.hashing import SpanHasher
 from lakeforge.llm.quality import fit_network, keep_good, quality_scores, score_quality
+from lakeforge.llm.text_classes import fit_classes, likeliest_class, word_hashes
 from lakeforge.llm.toxicity import toxicity_scores
+from lakeforge.llm.word_pieces import Lattice, fit_scores
 from tests.llm.corpus import SCHEMA, documents, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -106,6 +111,72 @@ def test_likelihoods(spark):
     assert likelihoods(docs.limit(0), training, model).count() == 0
 
 
+def packed(words):
+    data = [w.encode() for w in words]
+    ends = np.cumsum([len(w) for w in data])
+    return np.frombuffer(b"".join(data), np.uint8), np.concatenate([[0], ends[:-1]]), ends
+
+
+def test_lattice_equals_the_sum_over_all_segmentations():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=file)
+    found = {model.id_to_piece(k).strip("▁").lower().encode() for k in range(3, model.get_piece_size()) if not model.is_byte(k)}
+    pieces = sorted((found | {bytes([b]) for b in range(256)}) - {b""})
+    draw = np.random.default_rng(6).random(len(pieces) + 1)
+    chance = dict(zip([*pieces, None], draw / draw.sum()))
+    lattice = Lattice(file, np.log10(draw / draw.sum()))
+
+    def segmentations(word):
+        if not word:
+            yield []
+        for k in range(1, len(word) + 1):
+            if word[:k] in chance:
+                yield from ([word[:k], *rest] for rest in segmentations(word[k:]))
+
+    spelled = ["a", "there", "international", "größe", "的中", "a", "\x00!"]
+    sums, uses = [], Counter()
+    for word in spelled:
+        paths = [(math.prod(chance[p] for p in path), path) for path in segmentations(word.encode())]
+        whole = sum(p for p, _ in paths)
+        sums.append(math.log10(whole * chance[None]))
+        for p, path in paths:
+            uses.update({piece: path.count(piece) * p / whole for piece in set(path)})
+    for times in (1, 100):  # a plain loop for few words, arrays for many
+        assert lattice.log10_words(*packed(spelled * times)) == pytest.approx(np.array(sums * times))
+        expected = lattice.expected_uses(*packed(spelled * times))
+        assert expected == pytest.approx(times * np.array([*(uses[p] for p in pieces), len(spelled)]))
+    none = np.zeros(0, np.int64)
+    assert len(lattice.log10_words(none.astype(np.uint8), none, none)) == 0
+
+
+def test_fitted_scores_spell_words_better(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = words(np.random.default_rng(2), 300)
+    scores = fit_scores(spark.createDataFrame([(w.encode(),) for w in found], "spelled binary"), file)
+    assert (10**scores).sum() == pytest.approx(1)
+    assert Lattice(file, scores).log10_words(*packed(found)).sum() > Lattice(file).log10_words(*packed(found)).sum() + len(found)
+
+
+def test_texts_with_other_words_fall_into_other_classes(spark, tmp_path):
+    """Made-up texts of two invented languages."""
+    draw = np.random.default_rng(9)
+    texts = [" ".join(f"{'ab'[k % 2]}{n}" for n in draw.integers(0, 50, 200)) for k in range(60)]
+    model = fit_classes(spark.createDataFrame([(t,) for t in texts], "text string"), str(tmp_path / "buckets"))
+    [(_, _, _, _, _, firsts, hashes)] = word_hashes(pa.array(texts), SpanHasher())
+    found = likeliest_class(model, hashes, firsts)
+    assert not set(found[::2]) & set(found[1::2])
+
+
+def test_likelihood_beats_word_counts_on_unseen_documents(spark):
+    """Made-up documents: each keeps to one of two invented languages."""
+    draw = np.random.default_rng(5)
+    rows = [(k, " ".join(f"{'ab'[k % 2]}{n}" for n in draw.integers(0, 300, 300))) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = likelihoods(docs.filter("doc_id >= 300"), docs.filter("doc_id < 300"), file).collect()
+    assert len(found) == 100 and all(r.score > r.base_score + 0.2 * r.n_tokens for r in found)
+
+
 def test_fingerprints_of_edited_and_following_texts(spark):
     rows = documents()
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
