@@ -157,11 +157,11 @@ def test_fitted_scores_spell_words_better(spark):
     assert Lattice(file, scores).log10_words(*packed(found)).sum() > Lattice(file).log10_words(*packed(found)).sum() + len(found)
 
 
-def test_texts_with_other_words_fall_into_other_classes(spark, tmp_path):
+def test_texts_with_other_words_fall_into_other_classes(spark):
     """Made-up texts of two invented languages."""
     draw = np.random.default_rng(9)
     texts = [" ".join(f"{'ab'[k % 2]}{n}" for n in draw.integers(0, 50, 200)) for k in range(60)]
-    model = fit_classes(spark.createDataFrame([(t,) for t in texts], "text string"), str(tmp_path / "buckets"))
+    model = fit_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     [(_, _, _, _, _, firsts, hashes)] = word_hashes(pa.array(texts), SpanHasher())
     found = likeliest_class(model, hashes, firsts)
     assert not set(found[::2]) & set(found[1::2])
