@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ INDEX_SCHEMA = "term string, relative_path string, chunk_index int, tf int, chun
 #: Folders of an index by term: at least so many, and one for so many chunks. A folder has at most so many files.
 LEAST_PARTS, CHUNKS_PER_PART, FILES_PER_PART = 8, 20_000, 16
 
+#: Chunks and distinct queries, about, that a task compares.
+BLOCK_CHUNKS, GROUP_QUERIES = 16_384, 4_096
+
 
 def build_index(chunks: DataFrame) -> DataFrame:
     """Postings: one row per (term, chunk) with its count, the chunk's term total and language.
@@ -91,35 +96,83 @@ def write_term_index(chunks: DataFrame, place: Workspace, parts: int | None = No
     return index
 
 
+def rank_block(chunks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """The best ``k`` chunks of one block for each of the given queries.
+
+    A chunk has the numbers of its terms with their saturated counts, a query the
+    numbers of its terms with their weights. Ties go to the smaller path, then chunk index.
+    """
+    chunks = chunks.sort_by([("relative_path", "ascending"), ("chunk_index", "ascending")]).combine_chunks()
+    held, wanted = (t.column("terms").combine_chunks() for t in (chunks, queries))
+    number, count = (held.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
+    order = np.argsort(number, kind="stable")
+    place = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy(zero_copy_only=False))[order]
+    number, count = number[order], count[order]
+    term, weight = (wanted.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
+    begin, end = np.searchsorted(number, term), np.searchsorted(number, term, "right")
+    last = np.cumsum(wanted.value_lengths().to_numpy(zero_copy_only=False))
+    rows, places, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    for row, (low, high) in enumerate(zip([0, *last[:-1]], last)):
+        parts = [(slice(begin[i], end[i]), weight[i]) for i in range(low, high)]
+        score = np.bincount(np.concatenate([place[p] for p, _ in parts]), np.concatenate([count[p] * w for p, w in parts]))
+        at = np.flatnonzero(score > 0)
+        if len(at) > k:
+            at = at[score[at] >= np.partition(score[at], -k)[-k]]
+        at = at[np.argsort(-score[at], kind="stable")[:k]]
+        rows.append(np.full(len(at), row))
+        places.append(at)
+        scores.append(score[at])
+    found = chunks.select(["relative_path", "chunk_index"]).take(np.concatenate(places))
+    found = found.append_column("score", pa.array(np.concatenate(scores)))
+    return found.add_column(0, "qkey", queries.column("qkey").take(np.concatenate(rows)))
+
+
 def search_topk(queries: DataFrame, index: TermIndex, k: int = TOP_K) -> DataFrame:
     """Best ``k`` chunks per query by BM25, among chunks of the query's language.
 
     Queries with the same terms and language are scored once and share the
     result, so equal texts always rank equally. Ties go to the smaller path,
     then chunk index. Queries without a match give no rows.
+
+    Chunks are dealt into blocks and queries into groups, both of bounded size. Each
+    block is compared with each group in a task, which passes on only the best chunks.
     """
     q = queries.select(
         "query_id", "language", F.array_sort(F.array_distinct(terms("query_text"))).alias("qterms")
     ).filter(F.col("language").isNotNull() & (F.size("qterms") > 0))
     q = q.withColumn("qkey", F.sha2(F.concat_ws("\u0001", F.col("language"), F.array_join("qterms", "\u0002")), 256))
     distinct_q = q.select("qkey", "language", "qterms").dropDuplicates(["qkey"])
-    qterms = distinct_q.select("qkey", F.col("language").alias("qlanguage"), F.explode("qterms").alias("term"))
+    qterms = distinct_q.select("qkey", "language", F.explode("qterms").alias("term"))
 
     n_chunks, avg_terms = index.totals.first()
     # At most as many numbers as the index has folders.
     postings, counts = index.reading([r[0] for r in qterms.select(index.part_of("term")).distinct().collect()])
-    idf = counts.select(
+    blocks, groups = 1 + n_chunks // BLOCK_CHUNKS, 1 + distinct_q.count() // GROUP_QUERIES
+    # Numbers of the terms that are searched for: counted within a folder, so that no task sees all terms.
+    in_folder = Window.partitionBy(index.part_of("term")).orderBy("term")
+    known = counts.join(qterms.select("term").distinct(), "term", "left_semi").select(
         "term",
+        (F.row_number().over(in_folder).cast("long") * index.parts + index.part_of("term")).alias("number"),
         F.log(1 + (F.lit(n_chunks) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5)).alias("idf"),
-        F.lit(avg_terms).cast("double").alias("avg_terms"),
     )
-    wanted = broadcast_if_small(qterms.join(idf, "term"))
-    matched = postings.join(wanted, (postings["term"] == wanted["term"]) & (postings["language"] == wanted["qlanguage"]))
+    weighted = qterms.join(known, "term").groupBy("language", "qkey").agg(
+        F.sort_array(F.collect_list(F.struct("number", "idf"))).alias("terms")
+    )
     tf = F.col("tf")
-    norm = tf + K1 * (1 - B + B * F.col("chunk_terms") / F.col("avg_terms"))
-    contrib = F.col("idf") * tf * (K1 + 1) / norm
-    scored = matched.groupBy("qkey", "relative_path", "chunk_index").agg(F.sum(contrib).alias("score"))
-    scored = scored.filter(F.col("score") > 0)
+    saturated = tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("chunk_terms") / F.lit(avg_terms).cast("double")))
+    matched = postings.join(broadcast_if_small(known.select("term", "number")), "term")
+    chunks = matched.groupBy("language", "relative_path", "chunk_index").agg(
+        F.collect_list(F.struct("number", saturated.alias("count"))).alias("terms")
+    )
+    own_block = F.pmod(F.xxhash64("relative_path", "chunk_index"), F.lit(blocks)).cast("int")
+    own_group = F.pmod(F.xxhash64("qkey"), F.lit(groups)).cast("int")
+    every_block, every_group = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (blocks, groups))
+    keys = ["language", "block", "group"]
+    left = chunks.withColumn("block", own_block).withColumn("group", every_group).groupBy(*keys)
+    right = weighted.withColumn("group", own_group).withColumn("block", every_block).groupBy(*keys)
+    scored = left.cogroup(right).applyInArrow(
+        lambda block, group: rank_block(block, group, k), "qkey string, relative_path string, chunk_index int, score double"
+    )
     order = Window.partitionBy("qkey").orderBy(F.col("score").desc(), "relative_path", "chunk_index")
     top = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return q.select("query_id", "qkey").join(top, "qkey").select(

@@ -1,10 +1,12 @@
 """Markdown chunking against a direct Python reading of the rules, HTML text, and search scores."""
 
 import math
+from collections import Counter
 import re
 
 from lakeforge.functions.html_text import html_to_text
 from lakeforge.plans.documents import chunk_sections, doc_chunks, markdown_sections
+from lakeforge.plans import search
 from lakeforge.plans.search import search_topk, write_term_index
 from lakeforge.storage import Workspace
 
@@ -121,6 +123,42 @@ def test_a_search_reads_only_the_folders_of_its_terms(spark, tmp_path):
     assert search_topk(queries, index).collect() == before
 
 
+def _most_rows(plan):
+    """The most rows that any step of an executed plan has put out."""
+    inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}.get(plan.getClass().getSimpleName())
+    if inner:
+        return _most_rows(getattr(plan, inner)())
+    rows, children = plan.metrics().get("numOutputRows"), plan.children()
+    return max([rows.get().value() if rows.isDefined() else 0, *(_most_rows(children.apply(i)) for i in range(children.size()))])
+
+
+def test_many_queries_for_common_terms_are_ranked_in_blocks(spark, monkeypatch):
+    """Ranks equal a direct computation, and no row is made for each pair of a query and a chunk."""
+    monkeypatch.setattr(search, "BLOCK_CHUNKS", 150)
+    monkeypatch.setattr(search, "GROUP_QUERIES", 100)
+    texts = {(f"d{k // 3}", k): ["the"] * (1 + k % 5) + [f"w{k % 11}", f"v{k % 7}"] for k in range(600)}
+    chunks = spark.createDataFrame(
+        [(*key, " ".join(words), "English") for key, words in texts.items()], "relative_path string, chunk_index int, chunk string, language string"
+    )
+    asked = {q: ["the", f"w{q % 11}", f"v{q % 7}", f"x{q}"] for q in range(300)}
+    queries = spark.createDataFrame([(q, " ".join(t), "English") for q, t in asked.items()], "query_id long, query_text string, language string")
+    found = search_topk(queries, write_term_index(chunks, Workspace(spark, "search-test")))
+    got = {(r["query_id"], r["rank"]): r for r in found.collect()}
+    assert len(got) == 3000
+    holding = Counter(t for words in texts.values() for t in set(words))
+    mean = sum(map(len, texts.values())) / len(texts)
+    for q in range(0, 300, 29):
+        scores = {}
+        for key, words in texts.items():
+            for t in set(asked[q]) & set(words):
+                idf, tf = math.log(1 + (600 - holding[t] + 0.5) / (holding[t] + 0.5)), words.count(t)
+                scores[key] = scores.get(key, 0) + idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(words) / mean))
+        best = sorted(scores.items(), key=lambda s: (-round(s[1], 9), s[0]))[:10]
+        assert [(got[q, k + 1]["relative_path"], got[q, k + 1]["chunk_index"]) for k in range(10)] == [key for key, _ in best]
+        assert all(math.isclose(got[q, k + 1]["score"], score) for k, (_, score) in enumerate(best))
+    assert _most_rows(found._jdf.queryExecution().executedPlan()) < 300 * 600 / 4
+
+
 def _files(spark, rows):
     return spark.createDataFrame(rows, "relative_path string, modified_at timestamp_ntz, size_bytes long, content binary")
 
