@@ -211,9 +211,9 @@ def search_answers(queries: DataFrame, results: DataFrame, model_factory=first_p
     The model is called once per query that has results; a failed call keeps its
     error and leaves the other rows alone.
     """
-    prompts = answer_prompts(queries, results)
-    answers = batch_complete(prompts.filter("prompt is not null"), model_factory, key_col="query_id")
-    return prompts.join(answers.select("query_id", F.col("completion").alias("answer"), "error"), "query_id", "left")
+    answers = batch_complete(answer_prompts(queries, results), model_factory, key_col="query_id", kept={"sources": "array<string>"})
+    error = F.when(F.col("prompt").isNotNull(), F.col("error"))
+    return answers.select("query_id", "sources", "prompt", F.col("completion").alias("answer"), error.alias("error"))
 
 
 def build_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, TermIndex]:

@@ -90,9 +90,12 @@ def batch_complete(
     model_factory: Callable[[], Callable[[str], str]],
     prompt_col: str = "prompt",
     key_col: str = "note_id",
+    kept: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run a caller's text model over a prompt column: ``key, prompt, completion, error``.
 
+    ``kept`` names further columns, with their types, that pass through unchanged.
+
     The model is built once per partition (``model_factory``) and called per
     row inside Arrow batches; a failing row records its error and the job
     goes on.
@@ -113,12 +116,13 @@ def batch_complete(
                 except Exception as exc:  # the row keeps the model's error message
                     completions.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame(
-                {key_col: pdf[key_col], prompt_col: pdf[prompt_col], "completion": completions, "error": errors}
-            )
+            yield pdf.assign(completion=completions, error=errors)
 
-    schema = f"{key_col} bigint, {prompt_col} string, completion string, error string"
-    return rows.select(key_col, prompt_col).mapInPandas(run, schema)
+    kept = kept or {}
+    schema = ", ".join(
+        [f"{key_col} bigint", f"{prompt_col} string", *(f"{c} {t}" for c, t in kept.items()), "completion string", "error string"]
+    )
+    return rows.select(key_col, prompt_col, *kept).mapInPandas(run, schema)
 
 
 def keyword_topic_model() -> Callable[[str], str]:

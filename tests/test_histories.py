@@ -52,3 +52,12 @@ def test_answers_keep_their_sources(spark, sf0001):
         else:
             assert all(r.chunk in row.prompt for r in own)
             assert (row.answer is None) == (len(row.prompt) % 2 == 1) == (row.error is not None)
+
+
+def test_answers_build_each_prompt_once(spark):
+    """Passages are long, so the plan joins and groups them a single time."""
+    queries = spark.createDataFrame([(1, "a"), (2, "b")], "query_id long, query_text string")
+    results = spark.createDataFrame([(1, 1, "u", "passage")], "query_id long, rank int, file_url string, chunk string")
+    answers = search.search_answers(queries, results)
+    assert sorted(map(tuple, answers.select("query_id", "sources", "answer", "error").collect())) == [(1, ["u"], "passage", None), (2, [], None, None)]
+    assert answers._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
