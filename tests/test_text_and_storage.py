@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from lakeforge.plans import text
-from lakeforge.storage import VersionedTable, Workspace
+from lakeforge.storage import PartitionedTable, VersionedTable, Workspace
 
 # Made-up feedback notes with personal data, for the redaction and extraction jobs.
 NOTES = [
@@ -74,6 +74,14 @@ def test_versioned_table_keeps_last_commit(spark):
     assert table.current_version() == 2
 
 
+def test_partitions_are_written_by_one_task_each(spark, tmp_path):
+    """Sixteen tasks hold rows of every partition, which still get one small file each."""
+    table = PartitionedTable(spark, str(tmp_path / "t"), F.col("id") % 5)
+    table.write(spark.range(0, 4000, 1, 16), 0, [])
+    assert table.read("id long").count() == 4000
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 5
+
+
 def test_sql_fahrenheit_function(spark):
     from lakeforge.functions.numeric import register_sql_functions
 
