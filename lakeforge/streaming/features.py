@@ -48,6 +48,9 @@ def refresh_features_batch(series: PartitionedTable, features: PartitionedTable,
     rewritten. Series rows merge by ``max``, so re-delivered rows change
     nothing. For each touched pair, features are recomputed from its first
     changed day with 27 rows of earlier context; all other rows stay.
+
+    The work is dealt by pair into as many partitions as buckets are touched, so
+    a task's share does not grow with the tables.
     """
     if features.batch_done(epoch_id):
         return False
@@ -58,11 +61,15 @@ def refresh_features_batch(series: PartitionedTable, features: PartitionedTable,
     touched = series.partitions_of(changed)
     if not touched:
         return False
-    merged = daily_series(series.read(series_schema, touched).unionByName(new))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(len(touched), *SERIES_KEYS)
+
+    merged = daily_series(dealt(series.read(series_schema, touched).unionByName(new)))
     series.write(merged, epoch_id, touched)
-    current = series.read(series_schema, touched)
-    fresh = recompute_from(current, changed)
-    features.write(replace_feature_rows(features.read(feature_schema, touched), fresh, changed), epoch_id, touched)
+    fresh = recompute_from(dealt(series.read(series_schema, touched)), changed)
+    stored = dealt(features.read(feature_schema, touched))
+    features.write(replace_feature_rows(stored, fresh, changed), epoch_id, touched)
     return True
 
 

@@ -49,6 +49,21 @@ def test_features(spark, tmp_path):
     assert rows_of(found) == rows_of(demand_features(daily_series(spark.createDataFrame(sales, SALES_SCHEMA))))
 
 
+def test_features_are_refreshed_in_as_many_tasks_as_buckets(spark, tmp_path, monkeypatch):
+    """A table of forty buckets is not worked on in the session's few partitions."""
+    sales = [(dt.date(2025, 3, 1), f"P{k}", "p", "c", "S", k, 1.0, 0) for k in range(400)]
+    series, made = features.feature_tables(spark, str(tmp_path / "series"), str(tmp_path / "features"), expected_rows=2_000_000)
+    write, parts = PartitionedTable.write, []
+
+    def noted(table, rows, *rest):
+        parts.append(rows.rdd.getNumPartitions())
+        write(table, rows, *rest)
+
+    monkeypatch.setattr(PartitionedTable, "write", noted)
+    assert features.refresh_features_batch(series, made, spark.createDataFrame(sales, SALES_SCHEMA), 0)
+    assert made.read(features._schemas(spark)[1]).count() == 400 and min(parts) >= 40
+
+
 def test_search_index(spark, tmp_path):
     docs = [(f"{k % 3}.md", dt.datetime(2025, 1, 1 + k), 9, f"# Head\ntext {k} word".encode()) for k in range(6)]
     parts = [(spark.createDataFrame(docs[a : a + 2], DOC_FILE_SCHEMA), f"part-{a}") for a in (0, 2, 4)]
