@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm.hashing import ALPHANUMERIC, BYTE_VALUES, U64, SpanHasher, lower_letters, text_slices, word_spans
 from lakeforge.llm.tables import read_documents
+from lakeforge.storage import Workspace, write_parquet
 
 #: Hashed words, latent dimensions, extra random columns, and words per passage.
 TERMS, RANK, EXTRA, PASSAGE = 1 << 15, 48, 16, 64
 
-#: Documents whose passages shape the latent space, about; word frequencies count all documents.
-SPACE_DOCUMENTS = 50_000
+#: Passages that are multiplied at once.
+PASSAGES_AT_ONCE = 2_000
 
 #: Of the latent dimensions, the strongest say which language and style a passage has; they are left out.
 GENERAL = 8
@@ -103,31 +104,55 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) > 0]
 
 
-def run_sums(table: np.ndarray, places: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Sums of the table's columns at ``places``, for each run that starts at ``begins``."""
-    return np.add.reduceat(np.take(table, places, axis=1), begins, axis=1)
+def passage_sums(table: np.ndarray, terms: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """Sums of the table's rows over the terms of each passage; the table ends with a row of zeros."""
+    begins = np.flatnonzero(np.diff(passage, prepend=-1))
+    rows = np.full((len(begins), PASSAGE), len(table) - 1)
+    rows[passage, np.arange(len(terms)) - begins[passage]] = terms
+    return np.einsum("ijk->ik", np.take(table, rows, axis=0))
 
 
-def summed(docs: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
-    """Sum of a matrix over all documents.
+def passage_terms(docs: DataFrame) -> DataFrame:
+    """One row per passage of all documents: its terms as 16-bit numbers end to end.
 
-    ``add`` gets the matrix, and the terms of a slice with their passages, in
-    order of passages. A term counts once per passage, so passages that repeat
-    one word do not outweigh all others. Each task sends its own sum in blocks of
-    rows, which are added up apart from each other, so the driver receives one
-    matrix whatever the number of documents.
+    A term counts once per passage, so passages that repeat one word do not
+    outweigh all others.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = WordReader()
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                hashes, firsts = reader.read(data, offsets)
+                pairs = distinct(passages(firsts) * TERMS + (hashes % U64(TERMS)).astype(np.int64))
+                sizes = np.bincount(pairs // TERMS)
+                ends = np.concatenate([[0], np.cumsum(sizes)]) * 2
+                buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer((pairs % TERMS).astype(np.uint16))]
+                yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(sizes), buffers)], ["terms"])
+
+    return docs.select("text").mapInArrow(read, "terms binary")
+
+
+def summed(terms: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
+    """Sum of a matrix over all passages.
+
+    ``add`` gets the matrix, and the terms of some passages with the passages'
+    numbers, in order. Each task sends its own sum in blocks of rows, which are
+    added up apart from each other, so the driver receives one matrix whatever
+    the number of documents.
     """
     blocks = 32
     rows = shape[0] // blocks
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, total = WordReader(), np.zeros(shape, np.float64)
+        total = np.zeros(shape, np.float64)
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
-                hashes, firsts = reader.read(data, offsets)
-                if len(hashes):
-                    pairs = distinct(passages(firsts) * TERMS + (hashes % U64(TERMS)).astype(np.int64))
-                    add(total, pairs % TERMS, pairs // TERMS)
+            for lo in range(0, len(batch), PASSAGES_AT_ONCE):
+                column = batch.column(0).slice(lo, PASSAGES_AT_ONCE).cast(pa.large_binary())
+                _, offsets, data = column.buffers()
+                ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // 2
+                numbers = np.frombuffer(data, np.uint16, ends[-1])[ends[0] :].astype(np.int64)
+                add(total, numbers, np.repeat(np.arange(len(column)), np.diff(ends)))
         parts = [total[k * rows : (k + 1) * rows].astype(np.float32).tobytes() for k in range(blocks)]
         yield pa.RecordBatch.from_pydict({"block": pa.array(range(blocks), pa.int32()), "part": pa.array(parts, pa.binary())})
 
@@ -140,7 +165,7 @@ def summed(docs: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, n
         yield pa.RecordBatch.from_pydict(data)
 
     schema = "block int, part binary"
-    found = docs.select("text").mapInArrow(partial, schema).repartition("block").mapInArrow(add_up, schema).collect()
+    found = terms.mapInArrow(partial, schema).repartition("block").mapInArrow(add_up, schema).collect()
     out = np.zeros((blocks, rows, shape[1]))
     for row in found:
         out[row.block] = np.frombuffer(row.part, np.float64).reshape(rows, shape[1])
@@ -159,44 +184,42 @@ def fit_space(docs: DataFrame, seed: int = 3) -> LatentSpace:
     """Latent space of passages, scaled so that every dimension varies alike.
 
     Without the scaling, language and other common traits would make all
-    passages of a kind look the same. The words' rarity comes from all documents. The
-    dimensions come from about ``SPACE_DOCUMENTS`` of them, chosen by a hash
-    of id and text; what is searched later is every document.
+    passages of a kind look the same. The words' rarity and the dimensions come
+    from the passages of all documents, whose terms are written once and read by
+    each pass.
     """
-    share = min(1.0, SPACE_DOCUMENTS / max(1, docs.count()))
-    chosen = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    read = write_parquet(passage_terms(docs), Workspace(docs.sparkSession, "latent-space").path("passages"))
 
     def frequencies(total: np.ndarray, terms: np.ndarray, passage: np.ndarray) -> None:
         total[:, 0] += np.bincount(terms, minlength=TERMS)
         total[0, 1] += passage[-1] + 1
 
-    counted = summed(docs, (TERMS, 2), frequencies)
+    counted = summed(read, (TERMS, 2), frequencies)
     found_in, count = counted[:, 0], max(1.0, counted[0, 1])
     rarity = np.log((1 + count) / (1 + found_in))
     test = np.random.default_rng(seed).normal(size=(TERMS, RANK + EXTRA)).astype(np.float32)
     weight = rarity.astype(np.float32)
-    weighted = np.ascontiguousarray((test * weight[:, None]).T)
+    weighted = np.vstack([np.column_stack([test * weight[:, None], weight**2]), np.zeros(RANK + EXTRA + 1, np.float32)])
 
     def there_and_back(total: np.ndarray, terms: np.ndarray, passage: np.ndarray) -> None:
-        begins = np.flatnonzero(np.diff(passage, prepend=-1))
-        sketch = run_sums(weighted, terms, begins) / (np.add.reduceat(weight[terms] ** 2, begins) + np.float32(1e-9))
-        order = np.argsort(terms, kind="stable")
-        ordered = terms[order]
-        new = np.flatnonzero(np.diff(ordered, prepend=-1))
-        total[ordered[new]] += (run_sums(sketch, passage[order], new) * weight[ordered[new]]).T
-
-    back = summed(chosen, (TERMS, RANK + EXTRA), there_and_back)
+        sums = passage_sums(weighted, terms, passage)
+        sketch = sums[:, :-1] / (sums[:, -1:] + np.float32(1e-9))
+        sizes = np.bincount(passage)
+        for direction, values in zip(total, sketch.T.astype(np.float64)):
+            direction += np.bincount(terms, np.repeat(values, sizes), TERMS)
+
+    back = summed(read, (RANK + EXTRA, TERMS), there_and_back).T * weight[:, None]
     basis, _, _ = np.linalg.svd(back, full_matrices=False)
     coordinates = rarity[:, None] * basis[:, :RANK]
     coordinates -= found_in @ coordinates / max(1.0, found_in.sum())
-    centred = np.ascontiguousarray(coordinates.T.astype(np.float32))
+    centred = np.vstack([coordinates, np.zeros(RANK)]).astype(np.float32)
 
     def spread(total: np.ndarray, terms: np.ndarray, passage: np.ndarray) -> None:
-        vectors = run_sums(centred, terms, np.flatnonzero(np.diff(passage, prepend=-1)))
-        vectors /= np.linalg.norm(vectors, axis=0) + 1e-9
-        total[:RANK] += vectors @ vectors.T
+        vectors = passage_sums(centred, terms, passage)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
+        total[:RANK] += vectors.T @ vectors
 
-    covariance = summed(chosen, (64, RANK), spread)[:RANK]
+    covariance = summed(read, (64, RANK), spread)[:RANK]
     values, axes = np.linalg.eigh(covariance / max(1.0, np.trace(covariance)))
     values = np.maximum(values, max(values[-1], 1e-9) * 1e-6)
     return LatentSpace((coordinates @ (axes / np.sqrt(values))[:, :-GENERAL]).astype(np.float32), rarity)
@@ -259,14 +282,28 @@ def close_windows(latent: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, wi
     return tuple(np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
+class KnownHashes:
+    """Sorted hashes that many others are looked up in; a table of their last bits rules most of those out."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, self.likely = hashes, np.zeros(1 << 18, bool)
+        self.likely[hashes & U64(0x3FFFF)] = True
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted hashes are known, and the number of the first equal one."""
+        at = np.flatnonzero(self.likely[wanted & U64(0x3FFFF)])
+        number = np.minimum(np.searchsorted(self.hashes, wanted[at]), len(self.hashes) - 1)
+        same = self.hashes[number] == wanted[at]
+        return at[same], number[same]
+
+
 class WordPlaces:
-    """Where the words of a sorted vocabulary stand in a slice of texts."""
+    """Where the words of a vocabulary stand in a slice of texts."""
 
-    def __init__(self, vocabulary: np.ndarray, hashes: np.ndarray):
-        number = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        at = np.flatnonzero(vocabulary[number] == hashes)
+    def __init__(self, vocabulary: KnownHashes, hashes: np.ndarray):
+        at, number = vocabulary.find(hashes)
         self.size = len(hashes) + 1
-        self.places = np.append(np.sort(number[at] * self.size + at), np.iinfo(np.int64).max)
+        self.places = np.append(np.sort(number * self.size + at), np.iinfo(np.int64).max)
 
     def holds(self, words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Which words (by number) stand between ``begin`` and ``end``; a row per range."""
@@ -299,11 +336,12 @@ class WordRuns:
         keys, owners = np.concatenate(runs), np.repeat(np.arange(len(items)), [len(r) for r in runs])
         order = np.argsort(keys, kind="stable")
         self.keys, self.owners = keys[order], owners[order]
+        self.known = KnownHashes(self.keys)
 
     def find(self, hashes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the runs and the number of the item, each pair once; runs never cross texts."""
         keys = self.hasher.windows(hashes, self.width)
-        at = np.flatnonzero(self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys)
+        at, _ = self.known.find(keys)
         at = at[at + self.width <= firsts[np.searchsorted(firsts, at, "right")]]
         low, high = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
         count = high - low
@@ -335,7 +373,6 @@ def find_leaks(docs: DataFrame, items: list[Item], space: LatentSpace) -> DataFr
     wanted = np.stack([space.coordinates[(i.words % U64(TERMS)).astype(np.int64)].sum(0) for i in items])
     wanted /= np.linalg.norm(wanted, axis=1, keepdims=True) + 1e-9
 
-    coordinates = np.ascontiguousarray(space.coordinates.T)
     vocabulary = np.unique(np.concatenate([w for i in items for w in (i.words, i.answer)]))
     answers = [np.searchsorted(vocabulary, i.answer) for i in items]
     contents = [np.unique(np.searchsorted(vocabulary, i.words), return_counts=True) for i in items]
@@ -371,18 +408,18 @@ def find_leaks(docs: DataFrame, items: list[Item], space: LatentSpace) -> DataFr
                 best[text[k]] = max(best.get(text[k], (0.0, 0.0)), (in_order, float(answer[k])))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, runs = WordReader(), WordRuns(items, LEAST_WORDS)
+        reader, runs, known = WordReader(), WordRuns(items, LEAST_WORDS), KnownHashes(vocabulary)
         for batch in batches:
             found = []
             for first, _, data, offsets in text_slices(batch.column(1)):
                 hashes, firsts = reader.read(data, offsets)
                 latent = np.zeros((wanted.shape[1], len(hashes) + 1), np.float32)
-                np.cumsum(np.take(coordinates, (hashes % U64(TERMS)).astype(np.int64), axis=1), axis=1, out=latent[:, 1:])
+                np.cumsum(np.take(space.coordinates, (hashes % U64(TERMS)).astype(np.int64), axis=0).T, axis=1, out=latent[:, 1:])
                 near = [close_windows(latent, firsts, wanted, width) for width in WINDOWS]
                 near.append(runs.find(hashes, firsts))
                 starts, which = (np.concatenate(c) for c in zip(*near))
                 widths = np.repeat([*WINDOWS, LEAST_WORDS], [len(n[0]) for n in near])
-                places = WordPlaces(vocabulary, hashes)
+                places = WordPlaces(known, hashes)
                 order = np.argsort(which * places.size + starts, kind="stable")
                 which, starts, widths = which[order], starts[order], widths[order]
                 borders = np.searchsorted(which, np.arange(len(items) + 1))

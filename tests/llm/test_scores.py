@@ -8,12 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from lakeforge.llm import edit_fingerprints
-from lakeforge.llm.contamination import benchmark_leaks, common_in_order
+from lakeforge.llm.contamination import benchmark_leaks, common_in_order, fit_space
 from lakeforge.llm.edit_fingerprints import EditWalk, compare_with_next, halfway_edit, likeness, similar_groups
 from lakeforge.llm.lattice import likelihoods
 from lakeforge.llm.hashing import SpanHasher
@@ -250,6 +251,18 @@ def test_benchmark_items_are_found_also_when_reworded(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0 and benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_every_document_shapes_the_latent_space(spark):
+    """Made-up short texts, too many for a sample to hold them all: the space follows from the texts, whatever their ids are."""
+    drawn = np.random.default_rng(6).zipf(1.3, (70_000, 12)) % 400
+    texts = [" ".join(map(str, row)) for row in drawn.tolist()]
+    schema = "doc_id long, text string"
+    one, other = (fit_space(spark.createDataFrame(pd.DataFrame({"doc_id": range(n, n + len(texts)), "text": texts}), schema)) for n in (0, 1_000_000))
+    assert np.array_equal(one.rarity, other.rarity)
+    # Directions may be turned around; how close words lie to each other stays.
+    near = [s.coordinates[one.rarity < one.rarity.max()] for s in (one, other)]
+    assert np.allclose(near[0] @ near[0].T, near[1] @ near[1].T, atol=0.01)
+
+
 def test_short_benchmark_items_are_found_word_for_word(spark):
     """Made-up items of few words, at the end of a text, and in a script without blanks."""
     draw = np.random.default_rng(12)
