@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.hashing import U64, SpanHasher, mix
+from lakeforge.llm.hashing import BYTE_VALUES, U64, SpanHasher, mix
 from lakeforge.llm.tables import id_remainder, read_documents
 from lakeforge.llm.text_classes import CLASSES, END, fit_classes, likeliest_class, word_hashes
 from lakeforge.llm.word_pieces import Lattice, fit_scores, word_blocks
@@ -94,6 +94,28 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     return words[order], top[PER_CLASS].to_numpy(np.int64)[order], least
 
 
+def spelling_chances(spelled: DataFrame, words: np.ndarray, model_file: str, scores: np.ndarray) -> np.ndarray:
+    """The lattice's log10 chance of each of ``words`` (sorted hashes), whose spellings are among ``spelled``."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice(model_file, scores)
+        for batch in batches:
+            column = batch.column(0).cast(pa.large_binary())
+            _, offsets, data = column.buffers()
+            offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+            data = np.frombuffer(data, np.uint8) if len(column) else np.zeros(0, np.uint8)
+            hashes = lattice.hasher.spans(BYTE_VALUES[data], offsets[:-1], offsets[1:])
+            number = np.searchsorted(words, hashes)
+            at = np.flatnonzero(words[np.minimum(number, len(words) - 1)] == hashes) if len(words) else number[:0]
+            chances = lattice.log10_words(data, offsets[at], offsets[at + 1])
+            yield pa.RecordBatch.from_arrays([pa.array(number[at].astype(np.int32)), pa.array(chances)], ["number", "chance"])
+
+    found = spelled.mapInArrow(look_up, "number int, chance double").toPandas()
+    out = np.full(len(words), np.nan)
+    out[found["number"].to_numpy(np.int64)] = found["chance"].to_numpy(float)
+    return out
+
+
 def earlier_uses(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """How often each word occurred before in its own text."""
     keys = mix(hashes + texts.astype(U64) * U64(0x9E3779B97F4A7C15))
@@ -123,13 +145,15 @@ def likelihoods(docs: DataFrame, training: DataFrame, model_file: str) -> DataFr
     place = Workspace(docs.sparkSession, "likelihoods")
     model = fit_classes(training)
     counted = write_parquet(count_words(training, model), place.path("counted"))
-    scores = fit_scores(write_parquet(counted.filter("spelled is not null").select("spelled").distinct(), place.path("words")), model_file)
+    spellings = write_parquet(counted.filter("spelled is not null").select("spelled").distinct(), place.path("words"))
+    scores = fit_scores(spellings, model_file)
     summed = counted.filter("word is not null").groupBy("word").agg(*(F.sum(c).alias(c) for c in PER_CLASS))
     counts = write_parquet(summed.withColumn("count", sum(map(F.col, PER_CLASS), F.lit(0))), place.path("counts"))
     distinct, total, *sizes = counts.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in ["count", *PER_CLASS])).first()
     ending = counts.filter(F.col("word") == END).first()
     texts = [ending[c] if ending else 0 for c in PER_CLASS]
     words, times, least = frequent_words(counts.filter(F.col("word") != END), FREQUENT_WORDS)
+    chances = spelling_chances(spellings, words, model_file, scores)
     # The lattice weighs as much as there are distinct words, the usual estimate for new ones.
     fresh = max(1, distinct)
 
@@ -141,11 +165,14 @@ def likelihoods(docs: DataFrame, training: DataFrame, model_file: str) -> DataFr
                 count = end - first
                 text = np.repeat(np.arange(count), np.diff(firsts))
                 unique, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-                spelled = lattice.log10_words(data, starts[at], ends[at])
                 near = np.minimum(np.searchsorted(words, unique), max(0, len(words) - 1))
                 known = words[near] == unique if len(words) else np.zeros(len(unique), bool)
                 seen = np.zeros((len(unique), CLASSES), np.int64)
                 seen[known] = times[near[known]]
+                spelled = np.full(len(unique), np.nan)
+                spelled[known] = chances[near[known]]
+                new = np.flatnonzero(np.isnan(spelled))
+                spelled[new] = lattice.log10_words(data, starts[at[new]], ends[at[new]])
 
                 places, earlier = np.arange(len(hashes)) - np.repeat(firsts[:-1], np.diff(firsts)), earlier_uses(hashes, text)
                 use = np.flatnonzero(known[back])

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm.hashing import BYTE_VALUES, LOWER, NOT_BLANK, U64, SpanHasher, text_slices, word_spans
+from lakeforge.storage import Workspace, write_parquet
 
 CLASSES, BUCKETS, ROUNDS = 8, 4096, 12
 
-#: Documents that the classes are fitted to, about; every document is assigned to one.
-SAMPLE_DOCUMENTS = 10_000
+#: Texts whose classes are estimated in one numpy pass.
+TEXTS_AT_ONCE = 2_000
 
 #: The key of the end of a text among the word hashes.
 END = 1
@@ -52,37 +53,60 @@ def likeliest_class(model: np.ndarray, hashes: np.ndarray, firsts: np.ndarray) -
     return class_chances(model, *bucket_counts(hashes, firsts), len(firsts) - 1).argmax(0)
 
 
-def fit_classes(docs: DataFrame) -> np.ndarray:
-    """Log chances of the buckets, and last of the class itself, for each class (row).
-
-    Only how texts are told apart comes from a sample: about ``SAMPLE_DOCUMENTS``
-    documents, chosen by a hash of id and text. The start is random with a fixed
-    seed and does not depend on the number of documents.
-    """
+def stored_counts(docs: DataFrame) -> DataFrame:
+    """One row per document: the buckets of its words and their counts, as 16 and 32-bit numbers end to end."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
             for first, end, _, _, _, firsts, hashes in word_hashes(batch.column(0), hasher):
                 text, bucket, times = bucket_counts(hashes, firsts)
-                offsets = pa.array(np.searchsorted(text, np.arange(end - first + 1)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(v.astype(np.int32))) for v in (bucket, times)]
-                yield pa.RecordBatch.from_arrays(lists, ["buckets", "times"])
-
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    chosen = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    counted = chosen.select("text").mapInArrow(count, "buckets array<int>, times array<int>")
-    # Repeated rows share a hash; the limit keeps the sample bounded when there are very many of them.
-    found = counted.limit(2 * SAMPLE_DOCUMENTS).toArrow()
-    lists = found.column("buckets").combine_chunks()
-    text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    bucket, times = (found.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("buckets", "times"))
+                begins = np.searchsorted(text, np.arange(end - first + 1))
+                columns = []
+                for values in (bucket.astype(np.uint16), times.astype(np.uint32)):
+                    offsets = pa.py_buffer((begins * values.itemsize).astype(np.int32))
+                    columns.append(pa.Array.from_buffers(pa.binary(), end - first, [None, offsets, pa.py_buffer(values)]))
+                yield pa.RecordBatch.from_arrays(columns, ["buckets", "times"])
+
+    return docs.select("text").mapInArrow(count, "buckets binary, times binary")
+
+
+def packed_numbers(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of packed ones, and how many each row has."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // np.dtype(kind).itemsize
+    numbers = np.frombuffer(data, kind, ends[-1])[ends[0] :] if ends[-1] else np.zeros(0, kind)
+    return numbers.astype(np.int64), np.diff(ends)
 
+
+def fit_classes(docs: DataFrame) -> np.ndarray:
+    """Log chances of the buckets, and last of the class itself, for each class (row).
+
+    Every round reads the word counts of all documents, which are written once.
+    The start is random with a fixed seed.
+    """
+    counted = write_parquet(stored_counts(docs), Workspace(docs.sparkSession, "text-classes").path("counts"))
+    cells = CLASSES * (BUCKETS + 1)
     model = np.random.default_rng(42).normal(0, 0.1, (CLASSES, BUCKETS + 1))
     model[:, -1] = 0
     for _ in range(ROUNDS):
-        chances = class_chances(model, text, bucket, times, len(lists))
-        words = np.stack([np.bincount(bucket, chance[text] * times, BUCKETS) for chance in chances]) + 0.5
-        texts = chances.sum(1, keepdims=True) + 0.5
+
+        def expect(batches: Iterator[pa.RecordBatch], model: np.ndarray = model) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((CLASSES, BUCKETS + 1))
+            for batch in batches:
+                for lo in range(0, len(batch), TEXTS_AT_ONCE):
+                    part = batch.slice(lo, TEXTS_AT_ONCE)
+                    (bucket, sizes), (times, _) = packed_numbers(part.column(0), np.uint16), packed_numbers(part.column(1), np.uint32)
+                    chances = class_chances(model, np.repeat(np.arange(len(part)), sizes), bucket, times, len(part))
+                    for sums, chance in zip(total, chances):
+                        sums[:-1] += np.bincount(bucket, np.repeat(chance, sizes) * times, BUCKETS)
+                        sums[-1] += chance.sum()
+            yield pa.RecordBatch.from_arrays([pa.array(range(cells), pa.int32()), pa.array(total.ravel())], ["cell", "uses"])
+
+        found = counted.mapInArrow(expect, "cell int, uses double").groupBy("cell").agg(F.sum("uses").alias("uses")).toPandas()
+        uses = np.full(cells, 0.5)
+        uses[found["cell"].to_numpy(np.int64)] += found["uses"].to_numpy(float)
+        words, texts = np.split(uses.reshape(CLASSES, -1), [BUCKETS], axis=1)
         model = np.log(np.column_stack([words / words.sum(1, keepdims=True), texts / texts.sum()]))
     return model

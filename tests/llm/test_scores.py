@@ -168,6 +168,15 @@ def test_texts_with_other_words_fall_into_other_classes(spark):
     assert not set(found[::2]) & set(found[1::2])
 
 
+def test_every_document_shapes_the_classes(spark):
+    """Made-up short texts, too many for a sample to hold them all: the classes follow from the texts, whatever their ids are."""
+    drawn = np.random.default_rng(8).integers(0, 60, (24_000, 15)) + 60 * (np.arange(24_000) % 5)[:, None]
+    texts = [" ".join(map(str, row)) for row in drawn.tolist()]
+    schema = "doc_id long, text string"
+    one, other = (fit_classes(spark.createDataFrame(pd.DataFrame({"doc_id": range(n, n + len(texts)), "text": texts}), schema)) for n in (0, 1_000_000))
+    assert np.allclose(one, other, atol=1e-3)
+
+
 def test_likelihood_beats_word_counts_on_unseen_documents(spark):
     """Made-up documents: each keeps to one of two invented languages."""
     draw = np.random.default_rng(5)
