@@ -54,12 +54,20 @@ class SpanHasher:
     def __init__(self, base: int = BASES[0]):
         self.powers = Powers(base)
 
-    def spans(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        up, down = self.powers.upto(len(symbols) + 1)
+    def sums(self, symbols: np.ndarray) -> np.ndarray:
+        """Prefix sums from which :meth:`between` hashes spans."""
+        up, _ = self.powers.upto(len(symbols) + 1)
         sums = np.zeros(len(symbols) + 1, U64)
         np.cumsum(symbols * up[: len(symbols)], out=sums[1:])
+        return sums
+
+    def between(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        _, down = self.powers.upto(len(sums))
         return mix((sums[ends] - sums[starts]) * down[starts])
 
+    def spans(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self.between(self.sums(symbols), starts, ends)
+
     def windows(self, symbols: np.ndarray, width: int) -> np.ndarray:
         """One hash per window of ``width`` symbols (none if there are fewer)."""
         starts = np.arange(max(0, len(symbols) - width + 1))

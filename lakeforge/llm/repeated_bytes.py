@@ -28,19 +28,16 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm.hashing import BASES, BYTE_VALUES, U64, SpanHasher, mix, text_slices
 from lakeforge.llm.repeated_phrases import digest, named_spans
-from lakeforge.llm.runs import key_runs
+from lakeforge.llm.runs import whole_runs
 from lakeforge.llm.tables import read_documents
 from lakeforge.storage import Workspace, write_parquet
 
 LENGTH, SPAN = 200, 24
 
-#: Distances from the span that are compared at a time.
-COLUMNS = 32
-
-#: Different surroundings of one span that are compared in one place; strings of more are counted.
+#: Surroundings that are compared at once, those of a span always together; strings of a span with more are counted.
 TOGETHER = 1000
 
-#: Before strings are counted, the parts that so many neighbouring strings share are.
+#: Before strings are compared or counted, the parts that so many neighbouring strings share are.
 NEIGHBOURS = 16
 
 
@@ -102,31 +99,49 @@ def read_contexts(texts: DataFrame) -> DataFrame:
     return texts.select("text_key", "text", "places").mapInArrow(read, schema)
 
 
-def context_strings(
-    contexts: list[bytes], before: np.ndarray, distance: np.ndarray, length: int, hasher: SpanHasher
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Strings of ``length`` that start ``distance`` bytes before a span: context, distance and hash of each that fits."""
-    sizes = np.array([len(c) for c in contexts])
-    base = np.cumsum(sizes) - sizes
-    values = BYTE_VALUES[np.frombuffer(b"".join(contexts), np.uint8)]
-    row, column = np.nonzero((distance <= before[:, None]) & (before[:, None] - distance + length <= sizes[:, None]))
-    begin = base[row] + before[row] - distance[column]
-    return row, distance[column], mix(hasher.spans(values, begin, begin + length) + distance[column].astype(U64))
+class ContextStrings:
+    """Hashes the strings of many contexts, which lie end to end."""
+
+    def __init__(self, contexts: pa.Array, before: np.ndarray, hasher: SpanHasher):
+        column = contexts.cast(pa.large_binary())
+        _, offsets, data = column.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+        self.sums = hasher.sums(BYTE_VALUES[np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]])
+        self.span = offsets[:-1] - offsets[0] + before
+        self.before, self.after, self.hasher = before, np.diff(offsets) - before, hasher
+
+    def __len__(self) -> int:
+        return len(self.span)
+
+    def read(self, rows: np.ndarray, distances: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Strings of ``length`` that start at some distances before the span: context, distance and hash of each that fits."""
+        row, column = np.nonzero((distances <= self.before[rows, None]) & (length - distances <= self.after[rows, None]))
+        row, distance = rows[row], distances[column]
+        begin = self.span[row] - distance
+        return row, distance, mix(self.hasher.between(self.sums, begin, begin + length) + distance.astype(U64))
+
+
+def recurring(keys: np.ndarray) -> np.ndarray:
+    """Places of the keys that occur more than once."""
+    order = np.argsort(keys)
+    same = np.diff(keys[order]) == 0
+    return order[np.append(same, False) | np.append(False, same)] if len(order) else order
 
 
-def repeated_reach(contexts: list[bytes], before: np.ndarray, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
-    """How far repeated strings reach before and after a span, in each of its surroundings (0, 0: none repeats).
+def repeated_reach(strings: ContextStrings) -> tuple[np.ndarray, np.ndarray]:
+    """How far repeated strings reach before and after the span, in each context (0, 0: none repeats).
 
     Strings are compared at equal distance from the span only, so one that two
-    surroundings of the same text share is not taken for two.
+    surroundings of the same text share is not taken for two. Equal strings hold
+    equal spans, so contexts of many spans can be compared at once. Neighbouring
+    strings share all but a few bytes; they are read only where that part recurs.
     """
-    ahead, behind = np.zeros(len(contexts), np.int64), np.zeros(len(contexts), np.int64)
-    for lo in range(0, LENGTH - SPAN + 1, COLUMNS):
-        distances = np.arange(lo, min(lo + COLUMNS, LENGTH - SPAN + 1))
-        row, distance, keys = context_strings(contexts, before, distances, LENGTH, hasher)
-        order = np.argsort(keys, kind="stable")
-        same = keys[order][1:] == keys[order][:-1]
-        repeated = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])] if len(order) else order
+    ahead, behind = np.zeros(len(strings), np.int64), np.zeros(len(strings), np.int64)
+    for lo in range(0, LENGTH - SPAN + 1, NEIGHBOURS):
+        row, _, parts = strings.read(np.arange(len(strings)), np.array([lo]), LENGTH - NEIGHBOURS + 1)
+        distances = np.arange(lo, min(lo + NEIGHBOURS, LENGTH - SPAN + 1))
+        row, distance, keys = strings.read(np.sort(row[recurring(parts)]), distances, LENGTH)
+        repeated = recurring(keys)
         np.maximum.at(ahead, row[repeated], distance[repeated])
         np.maximum.at(behind, row[repeated], LENGTH - distance[repeated])
     return ahead, behind
@@ -137,15 +152,14 @@ def compare_contexts(contexts: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher(BASES[1])
-        for run in key_runs(batches, ["span"]):
-            if run.num_rows < 2:
-                continue
-            ahead, behind = repeated_reach(run.column("context").to_pylist(), run.column("before").to_numpy(), hasher)
-            hit, start = np.flatnonzero(behind), run.column("start").to_numpy().astype(np.int64)
+        for whole in whole_runs(batches, "span", TOGETHER):
+            before, start = (whole.column(c).to_numpy().astype(np.int64) for c in ("before", "start"))
+            ahead, behind = repeated_reach(ContextStrings(whole.column("context").combine_chunks(), before, hasher))
+            hit = np.flatnonzero(behind)
             if len(hit):
                 yield pa.RecordBatch.from_arrays(
                     [
-                        run.column("text_key").take(pa.array(hit)).combine_chunks(),
+                        whole.column("text_key").take(pa.array(hit)).combine_chunks(),
                         pa.array(start[hit] - ahead[hit]),
                         pa.array(start[hit] + behind[hit]),
                     ],
@@ -168,7 +182,8 @@ def recurring_strings(contexts: DataFrame, step: int, length: int, seen: str) ->
         for whole in batches:
             for lo in range(0, whole.num_rows, TOGETHER):
                 batch = whole.slice(lo, TOGETHER)
-                row, distance, keys = context_strings(batch.column(3).to_pylist(), batch.column(2).to_numpy(), distances, length, hasher)
+                strings = ContextStrings(batch.column(3), batch.column(2).to_numpy().astype(np.int64), hasher)
+                row, distance, keys = strings.read(np.arange(len(strings)), distances, length)
                 rows = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(distance.astype(np.int32)), pa.array(keys.view(np.int64))],

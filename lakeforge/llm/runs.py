@@ -44,3 +44,26 @@ def key_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator
         kept.append(batch.slice(begin))
     if kept:
         yield pa.Table.from_batches(kept).combine_chunks()
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """The rows of a partition in tables of many runs each, none of which is cut.
+
+    A table has at most ``rows`` rows, or is one longer run. The partition must hold
+    all rows of a key, sorted by it; the key is a number and never NULL.
+    """
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*kept, batch])
+        borders = np.flatnonzero(np.diff(table.column(key).to_numpy())) + 1
+        begin = 0
+        while table.num_rows - begin > rows:
+            low, high = np.searchsorted(borders, [begin, begin + rows], "right")
+            if low == len(borders):
+                break
+            end = int(borders[max(low, high - 1)])
+            yield table.slice(begin, end - begin)
+            begin = end
+        kept = table.slice(begin).to_batches()
+    if kept:
+        yield pa.Table.from_batches(kept)

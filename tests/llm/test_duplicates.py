@@ -5,12 +5,14 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeforge.llm import repeated_bytes
 from lakeforge.llm.near_duplicates import choose_bands, keep_one_per_class, similarity_classes
 from lakeforge.llm.repeated_bytes import remove_repeated_bytes
 from lakeforge.llm.repeated_phrases import remove_repeats
+from lakeforge.llm.runs import whole_runs
 from tests.llm.corpus import SCHEMA, documents, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -122,6 +124,15 @@ def test_a_common_line_does_not_gather_its_surroundings(spark, monkeypatch):
     assert sizes.value == 0
 
 
+def test_contexts_of_many_spans_are_compared_at_once():
+    spans = np.repeat(np.arange(50), np.arange(50) % 7 + 1)
+    batches = [pa.record_batch({"span": spans[k : k + 9]}) for k in range(0, len(spans), 9)]
+    found = [t.column("span").to_pylist() for t in whole_runs(iter(batches), "span", 20)]
+    assert sum(found, []) == spans.tolist() and all(len(f) <= 20 for f in found)
+    assert len(found) < 15 and all(a[-1] < b[0] for a, b in zip(found, found[1:]))
+    assert [t.num_rows for t in whole_runs(iter(batches), "span", 2)].count(7) == 7
+
+
 @pytest.mark.parametrize("operator", [similarity_classes, remove_repeats, remove_repeated_bytes, keep_one_per_class])
 def test_no_documents_and_odd_ids(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
