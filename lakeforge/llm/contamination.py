@@ -28,7 +28,10 @@ from lakeforge.storage import Workspace, write_parquet
 TERMS, RANK, EXTRA, PASSAGE = 1 << 15, 48, 16, 64
 
 #: Passages that are multiplied at once.
-PASSAGES_AT_ONCE = 2_000
+PASSAGES_AT_ONCE = 1_000
+
+#: Bytes of text that are read at once, and of these, words that are placed in the latent space and windows compared at once.
+SLICE, WORDS_AT_ONCE, WINDOWS_AT_ONCE = 1_000_000, 30_000, 4_000
 
 #: Of the latent dimensions, the strongest say which language and style a passage has; they are left out.
 GENERAL = 8
@@ -122,7 +125,7 @@ def passage_terms(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
+            for _, _, data, offsets in text_slices(batch.column(0), SLICE):
                 hashes, firsts = reader.read(data, offsets)
                 pairs = distinct(passages(firsts) * TERMS + (hashes % U64(TERMS)).astype(np.int64))
                 sizes = np.bincount(pairs // TERMS)
@@ -273,15 +276,35 @@ def close_windows(latent: np.ndarray, firsts: np.ndarray, wanted: np.ndarray, wi
     begin, end = np.repeat(firsts[:-1], windows), np.repeat(firsts[1:], windows)
     starts = np.maximum(begin, np.minimum(begin + place * step, end - width))
     found = []
-    for lo in range(0, len(starts), 20_000):
-        at = starts[lo : lo + 20_000]
-        vectors = np.take(latent, np.minimum(at + width, end[lo : lo + 20_000]), axis=1) - np.take(latent, at, axis=1)
+    for lo in range(0, len(starts), WINDOWS_AT_ONCE):
+        at = starts[lo : lo + WINDOWS_AT_ONCE]
+        vectors = np.take(latent, np.minimum(at + width, end[lo : lo + WINDOWS_AT_ONCE]), axis=1) - np.take(latent, at, axis=1)
         vectors /= np.linalg.norm(vectors, axis=0) + 1e-9
         window, item = np.divmod(np.flatnonzero(vectors.T @ wanted.T >= CLOSE), len(wanted))
         found.append((at[window], item))
     return tuple(np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
+def close_places(
+    hashes: np.ndarray, firsts: np.ndarray, coordinates: np.ndarray, wanted: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Starts of close windows of all widths, the item and the width, for a few whole texts at a time.
+
+    The coordinates of every word take far more memory than the words themselves.
+    """
+    text = 0
+    while text < len(firsts) - 1:
+        begin = firsts[text]
+        end = min(len(firsts) - 1, max(text + 1, int(np.searchsorted(firsts, begin + WORDS_AT_ONCE, "right")) - 1))
+        terms = (hashes[begin : firsts[end]] % U64(TERMS)).astype(np.int64)
+        latent = np.zeros((wanted.shape[1], len(terms) + 1), np.float32)
+        np.cumsum(np.take(coordinates, terms, axis=0).T, axis=1, out=latent[:, 1:])
+        for width in WINDOWS:
+            starts, item = close_windows(latent, firsts[text : end + 1] - begin, wanted, width)
+            yield starts + begin, item, np.full(len(starts), width)
+        text = end
+
+
 class KnownHashes:
     """Sorted hashes that many others are looked up in; a table of their last bits rules most of those out."""
 
@@ -370,7 +393,8 @@ def find_short_items(docs: DataFrame, items: list[Item]) -> DataFrame:
 
 def find_leaks(docs: DataFrame, items: list[Item], space: LatentSpace) -> DataFrame:
     """``LEAKS``: documents that hold a benchmark item of eight words or more, perhaps reworded."""
-    wanted = np.stack([space.coordinates[(i.words % U64(TERMS)).astype(np.int64)].sum(0) for i in items])
+    coordinates = space.coordinates
+    wanted = np.stack([coordinates[(i.words % U64(TERMS)).astype(np.int64)].sum(0) for i in items])
     wanted /= np.linalg.norm(wanted, axis=1, keepdims=True) + 1e-9
 
     vocabulary = np.unique(np.concatenate([w for i in items for w in (i.words, i.answer)]))
@@ -411,14 +435,11 @@ def find_leaks(docs: DataFrame, items: list[Item], space: LatentSpace) -> DataFr
         reader, runs, known = WordReader(), WordRuns(items, LEAST_WORDS), KnownHashes(vocabulary)
         for batch in batches:
             found = []
-            for first, _, data, offsets in text_slices(batch.column(1)):
+            for first, _, data, offsets in text_slices(batch.column(1), SLICE):
                 hashes, firsts = reader.read(data, offsets)
-                latent = np.zeros((wanted.shape[1], len(hashes) + 1), np.float32)
-                np.cumsum(np.take(space.coordinates, (hashes % U64(TERMS)).astype(np.int64), axis=0).T, axis=1, out=latent[:, 1:])
-                near = [close_windows(latent, firsts, wanted, width) for width in WINDOWS]
-                near.append(runs.find(hashes, firsts))
-                starts, which = (np.concatenate(c) for c in zip(*near))
-                widths = np.repeat([*WINDOWS, LEAST_WORDS], [len(n[0]) for n in near])
+                at, item = runs.find(hashes, firsts)
+                near = [*close_places(hashes, firsts, coordinates, wanted), (at, item, np.full(len(at), LEAST_WORDS))]
+                starts, which, widths = (np.concatenate(c) for c in zip(*near))
                 places = WordPlaces(known, hashes)
                 order = np.argsort(which * places.size + starts, kind="stable")
                 which, starts, widths = which[order], starts[order], widths[order]

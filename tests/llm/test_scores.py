@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from lakeforge.llm import edit_fingerprints
+from lakeforge.llm import contamination, edit_fingerprints
 from lakeforge.llm.contamination import benchmark_leaks, common_in_order, fit_space
 from lakeforge.llm.edit_fingerprints import EditWalk, compare_with_next, halfway_edit, likeness, similar_groups
 from lakeforge.llm.lattice import likelihoods
@@ -272,6 +273,27 @@ def test_every_document_shapes_the_latent_space(spark):
     assert np.allclose(near[0] @ near[0].T, near[1] @ near[1].T, atol=0.01)
 
 
+def test_places_near_items_are_found_a_few_texts_at_a_time(monkeypatch):
+    draw = np.random.default_rng(8)
+    coordinates, wanted = (draw.normal(size=(n, 40)).astype(np.float32) for n in (contamination.TERMS, 30))
+    wanted /= np.linalg.norm(wanted, axis=1, keepdims=True)
+    hashes, firsts = draw.integers(0, 1 << 60, 200_000, np.uint64), np.arange(0, 200_001, 500)
+
+    def places() -> tuple[set, int]:
+        tracemalloc.start()
+        found = [*contamination.close_places(hashes, firsts, coordinates, wanted)]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return {row for part in found for row in zip(*(column.tolist() for column in part))}, peak
+
+    some, peak = places()
+    assert some and peak < 25e6
+    monkeypatch.setattr(contamination, "WORDS_AT_ONCE", len(hashes))
+    every, most = places()
+    # Sums over other stretches are rounded otherwise, which decides a place just at the limit.
+    assert len(some ^ every) <= len(every) / 1000 and most > 2 * peak
+
+
 def test_short_benchmark_items_are_found_word_for_word(spark):
     """Made-up items of few words, at the end of a text, and in a script without blanks."""
     draw = np.random.default_rng(12)
