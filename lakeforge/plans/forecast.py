@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.literals import ntz_literal
-from lakeforge.plans.boosting import fit_tweedie_trees
+from lakeforge.plans.boosting import fit_tweedie_trees, fold_errors
 from lakeforge.plans.features import DEFAULT_FORECAST_DATE, MODEL_FEATURES, SERIES_KEYS, FeatureTables, inference_features
 from lakeforge.session import prepare, shared_root, table_path
 from lakeforge.storage import Workspace, filesystem, list_children, path_exists, run_clock, write_text_file
@@ -122,12 +122,13 @@ def train_regressor(spark: SparkSession, training: DataFrame, model_root: str, v
 def cross_validate(frame: DataFrame, model_name: str = "gbt_regressor", folds: int = FOLDS, parallelism: int = 8) -> DataFrame:
     """Mean absolute error per fold: fit on the other folds (imputation included), score the fold.
 
-    Folds are fitted concurrently as independent Spark jobs.
+    The demand model's fits share their passes over the rows; other models are fitted
+    concurrently as independent Spark jobs.
     """
     spark = frame.sparkSession
     # Every fold reads the labelled rows; keep them on the executors for the whole run.
     labelled = fold_of(frame.filter(F.col("label").isNotNull()), folds).persist(StorageLevel.MEMORY_AND_DISK)
-    fit = ESTIMATORS[model_name][0]
+    fit, params = ESTIMATORS[model_name]
 
     def one(k: int):
         model = fit(labelled.filter(F.col("fold") != k))
@@ -136,8 +137,11 @@ def cross_validate(frame: DataFrame, model_name: str = "gbt_regressor", folds: i
         return (k, int(row["n"]), float(row["mae"]) if row["mae"] is not None else None)
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(one, range(folds)))
+        if fit is fit_trees:
+            results = fold_errors(labelled, MODEL_FEATURES, folds, **params)
+        else:
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                results = list(pool.map(one, range(folds)))
     finally:
         labelled.unpersist()
     return spark.createDataFrame(results, "fold int, n_rows bigint, mae double")
